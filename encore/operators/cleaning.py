@@ -28,7 +28,8 @@ def reject_reason(played_at: Column | str = "played_at") -> Column:
     )
 
 
-def _typed_columns() -> list[Column]:
+def typed_columns() -> list[Column]:
+    """The raw columns cast to the clean schema (played_at must parse)."""
     ts = parse_instant("played_at")
     return [
         F.col("listener_id").cast("bigint").alias("listener_id"),
@@ -57,7 +58,7 @@ def type_plays(raw: DataFrame) -> DataFrame:
     ``quarantine_plays``); date and hour are recomputed from it in UTC; the
     release date is padded or nulled; the collection-date folders are dropped.
     """
-    return raw.where(parse_instant("played_at").isNotNull()).select(*_typed_columns())
+    return raw.where(parse_instant("played_at").isNotNull()).select(*typed_columns())
 
 
 def quarantine_plays(raw: DataFrame) -> DataFrame:

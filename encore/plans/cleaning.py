@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from encore.operators import cleaning, quality
 from encore.operators.approx import approx_clean_row_count as approx_rows
-from encore.plans.inputs import (
-    HISTORY, RAW, clean_history, cleaned_raw, raw_rows, stored_history,
-)
-from encore.schemas import CLEAN_PLAY_COLUMNS, PLAY_KEY, RAW_ZONE_COLUMNS
+from encore.plans.inputs import RAW, cleaned_raw, raw_rows, stored_history
+from encore.schemas import CLEAN_PLAY_COLUMNS, RAW_ZONE_COLUMNS
 from encore.session import work_dir
 from encore.sinks.tables import write_version
 from encore.sources.catalog import DEFAULT_DATABASE, register_table
@@ -145,11 +143,3 @@ def describe_schema(spark: SparkSession, folder: str) -> DataFrame:
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
-
-__all__ = [
-    "HISTORY", "PLAY_KEY", "clean_history", "clean_raw_history", "clean_raw_history_parity",
-    "quarantine_bad_plays", "dedup_audit", "merge_raw_into_history", "duplicate_copy_conflicts",
-    "raw_quality_profile", "track_metadata_conflicts", "track_popularity_history",
-    "poll_coverage_gaps", "arrival_lateness", "reconcile_history", "approx_clean_row_count",
-    "describe_schema",
-]

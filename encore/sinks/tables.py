@@ -50,7 +50,7 @@ def point_table(spark: SparkSession, database: str, name: str, path: str, fmt: s
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
     full = quote_name(database, name)
-    exists = spark.catalog.tableExists(name, database)
+    exists = spark.catalog.tableExists(f"{database}.{name}")
     if not partition_by:
         if exists:
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
@@ -74,3 +74,46 @@ def publish(spark: SparkSession, df: DataFrame, root: str, database: str, name:
     path, rows = write_version_counted(df, root, name, partition_by)
     point_table(spark, database, name, path, schema=df.schema, partition_by=partition_by)
     return path, rows
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop file system)."""
+    _, hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """The newest complete version folder of table ``name``, or None."""
+    jvm, hpath, fs = _fs(spark, f"{root.rstrip('/')}/{name}")
+    if not fs.exists(hpath):
+        return None
+    done = [
+        s.getPath().toString() for s in fs.listStatus(hpath)
+        if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+    ]
+    return max(done, key=lambda p: p.rsplit("/", 1)[-1]) if done else None
+
+
+def compact(spark: SparkSession, df: DataFrame, root: str, name: str,
+            partition_by: Sequence[str] = ()) -> str:
+    """Rewrite a table's rows into few large files as a new version.
+
+    Adaptive execution sizes the output: the ``rebalance`` hint coalesces
+    small inputs and splits large partition values into files of about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. The rows written
+    are counted and checked against the rows read.
+    """
+    read_obs = Observation(f"compact_in_{new_version()}")
+    counted = df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    balanced = counted.hint("rebalance", *partition_by) if partition_by else counted.hint("rebalance")
+    path = write_version(balanced, root, name, partition_by)
+    written = spark.read.parquet(path).count()
+    if written != read_obs.get["rows"]:
+        raise RuntimeError(f"compaction of {name} wrote {written} rows, read {read_obs.get['rows']}")
+    return path

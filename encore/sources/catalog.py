@@ -25,14 +25,14 @@ def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """All rows of a registered table; raises naming the table when it is missing."""
     if not spark.catalog.databaseExists(database):
         raise AnalysisException(f"database not found: {database}")
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"{database}.{table}"):
         raise AnalysisException(f"table not found: {database}.{table}")
     return spark.table(f"`{database}`.`{table}`")
 
 
 def table_partition_columns(spark: SparkSession, database: str, table: str) -> list[str]:
     """Partition columns of a registered table, in folder order."""
-    return [c.name for c in spark.catalog.listColumns(table, database) if c.isPartition]
+    return [c.name for c in spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
 
 
 def query_clean(spark: SparkSession, plays: DataFrame, sql: str,
