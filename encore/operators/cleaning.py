@@ -28,9 +28,9 @@ def reject_reason(played_at: Column | str = "played_at") -> Column:
     )
 
 
-def typed_columns() -> list[Column]:
-    """The raw columns cast to the clean schema (played_at must parse)."""
-    ts = parse_instant("played_at")
+def typed_columns(instant: str = "_played_at") -> list[Column]:
+    """The raw columns cast to the clean schema, given the parsed instant column."""
+    ts = F.col(instant)
     return [
         F.col("listener_id").cast("bigint").alias("listener_id"),
         F.col("track_id"),
@@ -51,14 +51,20 @@ def typed_columns() -> list[Column]:
     ]
 
 
+def with_instant(raw: DataFrame, instant: str = "_played_at") -> DataFrame:
+    """Raw rows with played_at parsed once into column ``instant``."""
+    return raw.withColumn(instant, parse_instant("played_at"))
+
+
 def type_plays(raw: DataFrame) -> DataFrame:
     """Raw rows that can be typed, cast to the clean schema.
 
     played_at becomes an instant (rows without one are left out, see
     ``quarantine_plays``); date and hour are recomputed from it in UTC; the
     release date is padded or nulled; the collection-date folders are dropped.
+    The instant is parsed once per row.
     """
-    return raw.where(parse_instant("played_at").isNotNull()).select(*typed_columns())
+    return with_instant(raw).where(F.col("_played_at").isNotNull()).select(*typed_columns())
 
 
 def quarantine_plays(raw: DataFrame) -> DataFrame:
