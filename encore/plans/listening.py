@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import approx, profiles, rankings, repeats, time_patterns, trends
+from encore.operators import approx, profiles, rankings, repeats, similarity, time_patterns, trends
 from encore.plans.inputs import clean_history
 
 # The local time zone of the hour-by-weekday report.
@@ -178,3 +178,13 @@ def approx_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and tail track length of what is played."""
     return approx.approx_duration_quantiles(clean_history(spark, folder))
+
+
+def artist_co_listening(spark: SparkSession, folder: str) -> DataFrame:
+    """Artist pairs with at least five common fans (three plays each)."""
+    return similarity.artist_co_listening(clean_history(spark, folder), min_plays=3, min_shared=5)
+
+
+def taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight taste segments of listeners from their artist shares."""
+    return similarity.taste_clusters(clean_history(spark, folder), k=8)
