@@ -29,9 +29,9 @@ def _listener_of_line(line: Column) -> Column:
 
 # How to find a listener's rows in each stored table.
 FORGET_RULES = {
-    HISTORY: lambda lid: F.col("listener_id") == lid,
-    RAW: lambda lid: F.col("listener_id") == lid,
-    RESPONSES: lambda lid: F.col("listener_id") == lid,
+    HISTORY: lambda lid: F.coalesce(F.col("listener_id") == lid, F.lit(False)),
+    RAW: lambda lid: F.coalesce(F.col("listener_id") == lid, F.lit(False)),
+    RESPONSES: lambda lid: F.coalesce(F.col("listener_id") == lid, F.lit(False)),
     LANDED: lambda lid: F.coalesce(_listener_of_line(F.col("line")) == lid, F.lit(False)),
 }
 
