@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions import parse_zoneless_utc, played_date_text, played_hour_text
+from encore.functions import batch_id, parse_zoneless_utc, played_date_text, played_hour_text
 from encore.schemas import RAW_PLAY_COLUMNS, RESPONSE_KEY
 
 # Keys an item must carry (a null value is fine) for the flat fields to be read.
@@ -164,6 +164,6 @@ def snapshot_documents(parsed: DataFrame) -> DataFrame:
     good = good_items_array(parsed)
     return parsed.where(F.size(F.coalesce(good, F.array())) > 0).select(
         "listener_id", "collection_timestamp",
-        F.date_format(parse_zoneless_utc("collection_timestamp"), "yyyyMMdd_HHmmss").alias("batch_id"),
+        batch_id(parse_zoneless_utc("collection_timestamp")).alias("batch_id"),
         F.to_json(good, {"ignoreNullFields": "false"}).alias("snapshot"),
     )

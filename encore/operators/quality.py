@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import parse_instant, parse_release_date, parse_zoneless_utc
-from encore.functions.columns import RELEASE_DATE_REGEX
-from encore.operators.cleaning import type_plays
 from encore.schemas import CLEAN_PLAY_COLUMNS, PLAY_KEY, RAW_ZONE_COLUMNS
 
 # Raw columns that may differ between copies of one play without the copies
@@ -164,7 +162,3 @@ def reconcile_history(history: DataFrame, cleaned: DataFrame) -> DataFrame:
     status = F.when(F.col("_in_h").isNull(), F.lit("only_raw")).when(~same, F.lit("differs"))
     return joined.select(*PLAY_KEY, status.alias("status"), "track_id").where(F.col("status").isNotNull())
 
-
-def typed_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows that typing keeps, cast to the clean schema (copies kept)."""
-    return type_plays(raw)

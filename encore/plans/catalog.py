@@ -30,7 +30,7 @@ MONTHLY_PLAYS_SQL = """
 SELECT listener_id,
        CAST(date_trunc('month', played_at) AS DATE) AS month,
        count(*) AS plays,
-       coalesce(sum(duration_ms), 0) / 3600000.0 AS total_hours
+       CAST(coalesce(sum(duration_ms), 0) AS DOUBLE) / 3600000 AS total_hours
 FROM clean
 WHERE played_at >= :since
 GROUP BY listener_id, CAST(date_trunc('month', played_at) AS DATE)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from encore.operators import cleaning, quality
 from encore.operators.approx import approx_clean_row_count as approx_rows
 from encore.plans.inputs import RAW, cleaned_raw, raw_rows, stored_history
-from encore.schemas import CLEAN_PLAY_COLUMNS, RAW_ZONE_COLUMNS
+from encore.schemas import CLEAN_PLAY_COLUMNS, CLEAN_PLAY_SCHEMA, RAW_ZONE_COLUMNS
 from encore.session import work_dir
-from encore.sinks.tables import write_version
+from encore.sinks.tables import path_exists, write_version
 from encore.sources.catalog import DEFAULT_DATABASE, register_table
 from encore.sources.tables import table_path
 
@@ -74,27 +74,32 @@ def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedup_audit(raw_rows(spark, folder))
 
 
+def merge_into_table(spark: SparkSession, candidates: DataFrame, clean_path: str,
+                     initial: DataFrame | None = None) -> DataFrame:
+    """Append to the clean Parquet table at ``clean_path`` every candidate play it lacks.
+
+    ``candidates`` are clean plays (typed, one per key). When the table does
+    not exist yet it is created from ``initial`` (or empty). Stored rows are
+    never rewritten; a rerun, also after a failed run, appends nothing new.
+    Returns the table read back.
+    """
+    if not path_exists(spark, f"{clean_path}/_SUCCESS"):
+        start = initial if initial is not None else spark.createDataFrame([], CLEAN_PLAY_SCHEMA)
+        start.select(*CLEAN_PLAY_COLUMNS).write.mode("append").parquet(clean_path)
+    existing = spark.read.parquet(clean_path).select(*CLEAN_PLAY_COLUMNS)
+    cleaning.new_plays(candidates.select(*CLEAN_PLAY_COLUMNS), existing).write.mode("append").parquet(clean_path)
+    return spark.read.parquet(clean_path).select(*CLEAN_PLAY_COLUMNS)
+
+
 def merge_raw_into_history(spark: SparkSession, folder: str) -> DataFrame:
     """Append the raw zone's plays that the clean table lacks.
 
     The clean table lives in the job's folder; the first run creates it from
     the stored history. Every run appends only plays whose key the table does
-    not hold, so reruns (also after a failed run) change nothing.
+    not hold, so reruns change nothing.
     """
     clean_path = f"{work_dir(spark, folder, 'merge_raw_into_history')}/clean"
-    if not _exists(spark, clean_path):
-        stored_history(spark, folder).write.mode("append").parquet(clean_path)
-    existing = spark.read.parquet(clean_path).select(*CLEAN_PLAY_COLUMNS)
-    added = cleaning.new_plays(cleaned_raw(spark, folder), existing)
-    added.write.mode("append").parquet(clean_path)
-    return spark.read.parquet(clean_path).select(*CLEAN_PLAY_COLUMNS)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    return merge_into_table(spark, cleaned_raw(spark, folder), clean_path, stored_history(spark, folder))
 
 
 def duplicate_copy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
