@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from encore.operators import cleaning, quality
 from encore.operators.approx import approx_clean_row_count as approx_rows
 from encore.plans.inputs import RAW, cleaned_raw, raw_rows, stored_history
-from encore.schemas import CLEAN_PLAY_COLUMNS, CLEAN_PLAY_SCHEMA, RAW_ZONE_COLUMNS
+from encore.schemas import CLEAN_PLAY_COLUMNS, CLEAN_PLAY_SCHEMA, PLAY_KEY, RAW_ZONE_COLUMNS
 from encore.session import work_dir
 from encore.sinks.tables import path_exists, write_version
 from encore.sources.catalog import DEFAULT_DATABASE, register_table
@@ -74,20 +74,32 @@ def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedup_audit(raw_rows(spark, folder))
 
 
+MONTH = "played_month"
+
+
+def _with_month(plays: DataFrame) -> DataFrame:
+    return plays.select(*CLEAN_PLAY_COLUMNS, F.date_format("played_at", "yyyy-MM").alias(MONTH))
+
+
 def merge_into_table(spark: SparkSession, candidates: DataFrame, clean_path: str,
                      initial: DataFrame | None = None) -> DataFrame:
     """Append to the clean Parquet table at ``clean_path`` every candidate play it lacks.
 
-    ``candidates`` are clean plays (typed, one per key). When the table does
-    not exist yet it is created from ``initial`` (or empty). Stored rows are
-    never rewritten; a rerun, also after a failed run, appends nothing new.
-    Returns the table read back.
+    ``candidates`` are clean plays (typed, one per key). The table is stored
+    in ``played_month=yyyy-MM`` folders; only the months the candidates fall
+    in are read to find the plays already stored, so a weekly merge does not
+    scan years of history. When the table does not exist yet it is created
+    from ``initial`` (or empty). Stored rows are never rewritten; a rerun,
+    also after a failed run, appends nothing new. Returns the table read back.
     """
     if not path_exists(spark, f"{clean_path}/_SUCCESS"):
         start = initial if initial is not None else spark.createDataFrame([], CLEAN_PLAY_SCHEMA)
-        start.select(*CLEAN_PLAY_COLUMNS).write.mode("append").parquet(clean_path)
-    existing = spark.read.parquet(clean_path).select(*CLEAN_PLAY_COLUMNS)
-    cleaning.new_plays(candidates.select(*CLEAN_PLAY_COLUMNS), existing).write.mode("append").parquet(clean_path)
+        _with_month(start).write.mode("append").partitionBy(MONTH).parquet(clean_path)
+    fresh = _with_month(candidates)
+    months = [r[0] for r in fresh.select(MONTH).distinct().collect()]
+    existing = spark.read.parquet(clean_path).where(F.col(MONTH).isin(months))
+    added = fresh.join(existing.select(MONTH, *PLAY_KEY), on=[MONTH, *PLAY_KEY], how="left_anti")
+    added.write.mode("append").partitionBy(MONTH).parquet(clean_path)
     return spark.read.parquet(clean_path).select(*CLEAN_PLAY_COLUMNS)
 
 
@@ -98,8 +110,13 @@ def merge_raw_into_history(spark: SparkSession, folder: str) -> DataFrame:
     the stored history. Every run appends only plays whose key the table does
     not hold, so reruns change nothing.
     """
-    clean_path = f"{work_dir(spark, folder, 'merge_raw_into_history')}/clean"
-    return merge_into_table(spark, cleaned_raw(spark, folder), clean_path, stored_history(spark, folder))
+    return merge_into_table(spark, cleaned_raw(spark, folder), merged_table_path(spark, folder),
+                            stored_history(spark, folder))
+
+
+def merged_table_path(spark: SparkSession, folder: str) -> str:
+    """Where ``merge_raw_into_history`` keeps the clean table of a table folder."""
+    return f"{work_dir(spark, folder, 'merge_raw_into_history')}/clean"
 
 
 def duplicate_copy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
