@@ -68,3 +68,19 @@ def test_compaction_keeps_every_row(spark, scratch):
     files = [f for f in os.listdir(path.removeprefix("file:")) if f.endswith(".parquet")]
     assert len(files) < 50
     assert sorted(after.collect()) == sorted(before.collect())
+
+
+def test_snapshot_files_are_named_by_poll(spark, scratch):
+    import json
+
+    from encore.sinks.documents import write_snapshot_files
+
+    docs = spark.createDataFrame(
+        [(7, "20251221_060000", json.dumps([{"name": "Año"}], ensure_ascii=False)),
+         (8, "20251221_061500", "[]")], "listener_id bigint, batch_id string, snapshot string")
+    out = os.path.join(scratch, "snapshots")
+    write_snapshot_files(docs, out)
+    folder = os.path.join(out, "batch_id=20251221_060000", "listener_id=7")
+    files = [f for f in os.listdir(folder) if f.startswith("part-")]
+    with open(os.path.join(folder, files[0]), encoding="utf-8") as f:
+        assert json.loads(f.read()) == [{"name": "Año"}]
