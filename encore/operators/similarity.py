@@ -65,18 +65,24 @@ def taste_features(plays: DataFrame, dimensions: int = 64) -> DataFrame:
         F.sequence(F.lit(0), F.lit(dimensions - 1)),
         lambda i: (F.coalesce(F.element_at("m", i), F.lit(0)) / F.col("total")).cast("double"),
     )
-    return profile.select("listener_id", array_to_vector(dense).alias("features"))
+    return profile.select("listener_id", dense.alias("shares"), array_to_vector(dense).alias("features"))
 
 
 def taste_clusters(plays: DataFrame, k: int = 8, dimensions: int = 64, seed: int = 7) -> DataFrame:
     """Taste segments: k-means over the listeners' hashed artist-share profiles.
 
     Returns each listener's segment, the segment's size and the listener's
-    most played artist (ties to the smaller id).
+    most played artist (ties to the smaller id). With fewer distinct
+    profiles than ``k``, there are as many segments as profiles.
     """
     features = taste_features(plays, dimensions)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
-    segments = model.transform(features).select("listener_id", F.col("segment").cast("int").alias("segment"))
+    distinct_profiles = features.select("shares").distinct().count()
+    k = min(k, distinct_profiles)
+    if k < 2:
+        segments = features.select("listener_id", F.lit(0).alias("segment"))
+    else:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
+        segments = model.transform(features).select("listener_id", F.col("segment").cast("int").alias("segment"))
     favourite = (
         plays.where(F.col("artist_id").isNotNull())
         .groupBy("listener_id").agg(F.mode("artist_id", deterministic=True).alias("top_artist_id"))
