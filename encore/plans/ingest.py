@@ -10,7 +10,7 @@ from encore.plans.inputs import LANDED, RAW, RESPONSES, raw_rows
 from encore.schemas import RAW_PLAY_COLUMNS, RESPONSE_KEY
 from encore.session import new_version, use_utc, work_dir
 from encore.sinks.raw_zone import read_raw_zone, write_raw_jsonl
-from encore.sinks.tables import write_version
+from encore.sinks.documents import write_snapshot_files
 from encore.sources.tables import read_table
 
 
@@ -86,12 +86,12 @@ def ingest_poll_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """Each poll's valid records as one JSON array document, stored as a table
-    of documents named by batch id and listener."""
+    """Each poll's valid records as one JSON array document, written as files
+    in ``batch_id=/listener_id=`` folders and returned with the poll's key."""
     root = work_dir(spark, folder, "snapshot_polls")
     docs = ingest.snapshot_documents(_responses(spark, folder))
-    path = write_version(docs, root, "snapshots")
-    return spark.read.parquet(path)
+    write_snapshot_files(docs, f"{root}/{new_version()}")
+    return docs
 
 
 def scan_raw_jsonl(spark: SparkSession, folder: str) -> DataFrame:
