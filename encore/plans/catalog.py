@@ -90,5 +90,5 @@ def write_clean_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     read the new version back; earlier versions are left in place."""
     plays = clean_history(spark, folder).withColumn("played_month", F.date_format("played_at", "yyyy-MM"))
     root = work_dir(spark, folder, "write_clean_partitioned")
-    path = write_version(plays.repartition("played_month"), root, "clean", partition_by=["played_month"])
+    path = write_version(plays.hint("rebalance", "played_month"), root, "clean", partition_by=["played_month"])
     return spark.read.parquet(path).select(*CLEAN_PLAY_COLUMNS, "played_month")

@@ -94,12 +94,12 @@ def merge_into_table(spark: SparkSession, candidates: DataFrame, clean_path: str
     """
     if not path_exists(spark, f"{clean_path}/_SUCCESS"):
         start = initial if initial is not None else spark.createDataFrame([], CLEAN_PLAY_SCHEMA)
-        _with_month(start).write.mode("append").partitionBy(MONTH).parquet(clean_path)
+        _with_month(start).hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(clean_path)
     fresh = _with_month(candidates)
     months = [r[0] for r in fresh.select(MONTH).distinct().collect()]
     existing = spark.read.parquet(clean_path).where(F.col(MONTH).isin(months))
     added = fresh.join(existing.select(MONTH, *PLAY_KEY), on=[MONTH, *PLAY_KEY], how="left_anti")
-    added.write.mode("append").partitionBy(MONTH).parquet(clean_path)
+    added.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(clean_path)
     return spark.read.parquet(clean_path).select(*CLEAN_PLAY_COLUMNS)
 
 
