@@ -9,10 +9,14 @@ the items array, so one response never needs a shuffle or a group.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions import batch_id, parse_zoneless_utc, played_date_text, played_hour_text
+from encore.functions import (
+    batch_id, parse_zoneless_utc, played_date_text, played_hour_text, primary_artist, stamp_collection,
+)
 from encore.schemas import RAW_PLAY_COLUMNS, RESPONSE_KEY
 
 # Keys an item must carry (a null value is fine) for the flat fields to be read.
@@ -105,6 +109,32 @@ def explode_items(parsed: DataFrame) -> DataFrame:
     )
 
 
+def first_artists(parsed: DataFrame) -> DataFrame:
+    """Per item: its position and the name and id of its first-listed artist.
+
+    The collector keeps only the first artist of a track; an item without
+    artists gets nulls.
+    """
+    first = primary_artist(_get(F.col("item"), "$.track.artists", "array<variant>"))
+    return parsed.select("listener_id", "collection_timestamp", F.posexplode("items").alias("position", "item")).select(
+        "listener_id", "collection_timestamp", F.col("position").cast("int").alias("position"),
+        _get(F.col("item"), "$.track.id", "string").alias("track_id"),
+        _get(first, "$.name", "string").alias("artist"),
+        _get(first, "$.id", "string").alias("artist_id"),
+    )
+
+
+def stamp_polls(plays: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Give rows without a collection time one stamp for the whole poll.
+
+    Rows that carry a collection time keep it; the others get ``at`` (or
+    the query's current time) as zoneless ISO text, the same for every row.
+    """
+    return plays.withColumn(
+        "collection_timestamp", F.coalesce(F.col("collection_timestamp"), stamp_collection(at))
+    )
+
+
 def validate_items(parsed: DataFrame) -> DataFrame:
     """Every item with its reason, validity and whether its whole response is valid."""
     response_valid = F.forall("checked", lambda c: c["reason"].isNull())

@@ -8,7 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.plans.inputs import HISTORY, RAW, clean_history, raw_rows
+from encore.operators import landed
+from encore.plans.inputs import HISTORY, LANDED, RAW, clean_history, raw_rows
 from encore.schemas import CLEAN_PLAY_COLUMNS, PARTITION_COLUMNS, RAW_ZONE_SCHEMA
 from encore.session import use_utc, work_dir
 from encore.sinks.raw_zone import in_collection_range, write_raw_jsonl
@@ -16,7 +17,7 @@ from encore.sinks.tables import write_version
 from encore.sources.catalog import (
     DEFAULT_DATABASE, query_clean, register_table, scan_table, table_partition_columns,
 )
-from encore.sources.tables import table_path
+from encore.sources.tables import read_table, table_path
 
 # Collection dates read by ``scan_raw_partitions``, both inclusive.
 RANGE_START, RANGE_END = "2025-10-01", "2025-10-31"
@@ -37,7 +38,7 @@ GROUP BY listener_id, CAST(date_trunc('month', played_at) AS DATE)
 """
 
 
-def _raw_zone(spark: SparkSession, folder: str) -> str:
+def raw_zone(spark: SparkSession, folder: str) -> str:
     """The job folder's raw zone, written from the raw rows on first use."""
     zone = f"{work_dir(spark, folder, 'catalog')}/raw"
     jvm = spark.sparkContext._jvm
@@ -53,7 +54,7 @@ def register_tables(spark: SparkSession, folder: str) -> DataFrame:
     table (Parquet) in one database; report rows and partition columns read
     through the catalog."""
     use_utc(spark)
-    zone = _raw_zone(spark, folder)
+    zone = raw_zone(spark, folder)
     register_table(spark, DEFAULT_DATABASE, "raw", zone, fmt="json", schema=RAW_ZONE_SCHEMA,
                    partition_by=PARTITION_COLUMNS)
     register_table(spark, DEFAULT_DATABASE, "clean", table_path(folder, HISTORY))
@@ -65,6 +66,26 @@ def register_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, partition_columns string")
 
 
+def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names and types as the two crawlers derive them.
+
+    JSON Lines: from the fields of every landed line (``format`` json), the
+    collection-date folders as text. Parquet: from the file footers of the
+    raw and clean tables, merged across files (``format`` parquet). One row
+    per (source, column).
+    """
+    use_utc(spark)
+    jsonl = landed.infer_schema(read_table(spark, folder, LANDED)).select(
+        F.lit("json").alias("format"), F.lit(LANDED).alias("source"), "column_name", "data_type",
+    )
+    rows = []
+    for name in (RAW, HISTORY):
+        schema = spark.read.option("mergeSchema", True).parquet(table_path(folder, name)).schema
+        rows += [("parquet", name, f.name, f.dataType.simpleString()) for f in schema.fields]
+    footers = spark.createDataFrame(rows, "format string, source string, column_name string, data_type string")
+    return jsonl.unionByName(footers)
+
+
 def scan_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
     """Register the raw rows as ``listening.raw_plays`` and scan them by name."""
     use_utc(spark)

@@ -10,7 +10,7 @@ from encore.operators.approx import approx_clean_row_count as approx_rows
 from encore.plans.inputs import RAW, cleaned_raw, raw_rows, stored_history
 from encore.schemas import CLEAN_PLAY_COLUMNS, CLEAN_PLAY_SCHEMA, PLAY_KEY, RAW_ZONE_COLUMNS
 from encore.session import work_dir
-from encore.sinks.tables import path_exists, write_version
+from encore.sinks.tables import path_exists, publish, write_version
 from encore.sources.catalog import DEFAULT_DATABASE, register_table
 from encore.sources.tables import table_path
 
@@ -64,6 +64,26 @@ def clean_raw_history_parity(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*RAW_ZONE_COLUMNS)
 
 
+def type_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row that can be typed, cast to the clean schema, copies kept."""
+    return cleaning.type_plays(raw_rows(spark, folder))
+
+
+def dedup_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed raw rows with one whole row per play, the earliest collected."""
+    return cleaned_raw(spark, folder)
+
+
+def write_clean_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated raw plays as the clean Parquet table and read
+    it back. Each run writes a new version and points the catalog table
+    ``clean`` at it, replacing the previous output for readers by name;
+    earlier versions are left in place."""
+    root = work_dir(spark, folder, "write_clean_parquet")
+    path, _ = publish(spark, cleaned_raw(spark, folder), root, DEFAULT_DATABASE, "clean")
+    return spark.read.parquet(path)
+
+
 def quarantine_bad_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows whose played_at is null or not an instant, with the reason."""
     return cleaning.quarantine_plays(raw_rows(spark, folder))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.functions import columns
 from encore.operators import ingest, landed
 from encore.plans.inputs import LANDED, RAW, RESPONSES, raw_rows
 from encore.schemas import RAW_PLAY_COLUMNS, RESPONSE_KEY
@@ -44,6 +47,64 @@ def poll_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.poll_summary(_responses(spark, folder))
 
 
+def flatten_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid response item as one flat raw play (the 15 collected
+    fields, the listener and the poll's collection time)."""
+    return ingest.flatten_items(_responses(spark, folder))
+
+
+def primary_artist(spark: SparkSession, folder: str) -> DataFrame:
+    """Each response item's first-listed artist, the one the flat play keeps."""
+    return ingest.first_artists(_responses(spark, folder))
+
+
+def stamp_collection(spark: SparkSession, folder: str, at: datetime | None = None) -> DataFrame:
+    """The flat plays of the landed responses, each poll stamped once: rows
+    keep the response's collection time and only rows without one get
+    ``at`` (or the run's time)."""
+    return ingest.stamp_polls(flatten_plays(spark, folder), at)
+
+
+def batch_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed response, the second-resolution stamp naming its files."""
+    parsed = _responses(spark, folder)
+    return parsed.select(
+        "listener_id", "collection_timestamp",
+        columns.batch_id(columns.parse_zoneless_utc("collection_timestamp")).alias("batch_id"),
+    )
+
+
+def played_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw row, the play date as the collector derives it: the first ten
+    characters of the played_at text."""
+    return raw_rows(spark, folder).select(
+        "listener_id", "played_at", columns.played_date_text("played_at").alias("played_date"),
+    )
+
+
+def played_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw row, the two-character play hour taken from the played_at text."""
+    return raw_rows(spark, folder).select(
+        "listener_id", "played_at", columns.played_hour_text("played_at").alias("played_hour"),
+    )
+
+
+def collection_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw row, the zero-padded year, month and day folders its
+    collection time files it under."""
+    rows = raw_rows(spark, folder)
+    instant = columns.parse_zoneless_utc("collection_timestamp")
+    return rows.select("listener_id", "played_at", "collection_timestamp", *columns.collection_partitions(instant))
+
+
+def to_json_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw row, the JSON Lines text the collector writes for it (nulls
+    written out, non-ASCII text kept)."""
+    return raw_rows(spark, folder).select(
+        "listener_id", "played_at", columns.to_json_line(*RAW_PLAY_COLUMNS).alias("line"),
+    )
+
+
 def ingest_responses(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Flatten landed responses into the raw zone under ``root``.
 
