@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,13 @@ from encore.operators.cleaning import clean_plays, merge_plays
 from encore.plans.inputs import clean_history
 from encore.schemas import CLEAN_PLAY_COLUMNS, RAW_ZONE_COLUMNS
 from encore.session import use_utc, work_dir
-from encore.sinks.tables import publish
+from encore.sinks.tables import publish, quote_name
 from encore.sources.catalog import DEFAULT_DATABASE
 
+# Marts written at the same time: each is a small job over the same input,
+# so a few in flight keep the executors busy between jobs.
+CONCURRENT_MARTS = 4
+
 MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "plays_by_hour": time_patterns.plays_by_hour,
     "plays_by_weekday": time_patterns.plays_by_weekday,
@@ -31,18 +36,25 @@ MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def refresh(spark: SparkSession, plays: DataFrame, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def refresh(spark: SparkSession, plays: DataFrame, root: str, database: str = DEFAULT_DATABASE,
+            stored: bool = False) -> DataFrame:
     """Store every mart computed from ``plays`` as a new table version.
 
-    The plays are checkpointed once (to the shared checkpoint folder) so
-    that the marts read them instead of recomputing the merge thirteen times.
-    Returns one row per mart with the rows stored.
+    Computed plays are checkpointed once (to the shared checkpoint folder)
+    so that the marts read them instead of recomputing the merge thirteen
+    times; plays read straight from a stored table (``stored=True``) are
+    used as they are. A few marts are written at a time. Returns one row
+    per mart with the rows stored.
     """
-    base = plays.checkpoint(eager=True)
-    counts = []
-    for name, build in MARTS.items():
-        _, rows = publish(spark, build(base), root, database, name)
-        counts.append((name, rows))
+    base = plays if stored else plays.checkpoint(eager=True)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
+
+    def store(name: str) -> tuple[str, int]:
+        _, rows = publish(spark, MARTS[name](base), root, database, name)
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_MARTS) as pool:
+        counts = list(pool.map(store, MARTS))
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 
 
