@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
+
 from encore.operators import similarity
 from tests.helpers import clean_df
 
@@ -19,8 +21,7 @@ def _plays(seed: int) -> list[dict]:
     return rows
 
 
-def test_co_listening_matches_brute_force(spark):
-    rows = _plays(3)
+def _brute_force_pairs(rows: list[dict]) -> set[tuple]:
     counts = {}
     for r in rows:
         if r["artist_id"] is not None:
@@ -36,9 +37,32 @@ def test_co_listening_matches_brute_force(spark):
         if shared >= 5:
             union = len(fan_sets[x] | fan_sets[y])
             expected.add((x, y, shared, len(fan_sets[x]), len(fan_sets[y]), round(shared / union, 9)))
-    got = {(r["artist_a"], r["artist_b"], r["shared_listeners"], r["listeners_a"], r["listeners_b"],
-            round(r["jaccard"], 9)) for r in similarity.artist_co_listening(clean_df(spark, rows)).collect()}
-    assert got == expected and expected
+    return expected
+
+
+def _hot_listener_plays(seed: int) -> list[dict]:
+    """A few listeners who are fans of every artist, among many with few."""
+    rng = random.Random(seed)
+    artists = [f"r{i:02d}" for i in range(40)]
+    rows = []
+    for lid in range(60):
+        heard = artists if lid < 6 else rng.sample(artists, rng.randrange(1, 6))
+        for n, artist in enumerate(heard):
+            for k in range(3 if lid < 6 else rng.randrange(1, 5)):
+                rows.append({"listener_id": lid, "played_at": f"2025-03-01 00:{n:02d}:{k:02d}", "artist_id": artist})
+    return rows
+
+
+@pytest.mark.parametrize("heavy", [0, 1, 3, 7, 1024])
+@pytest.mark.parametrize("make_rows", [lambda: _plays(3), lambda: _hot_listener_plays(5)], ids=["mixed", "hot"])
+def test_co_listening_matches_brute_force(spark, make_rows, heavy):
+    rows = make_rows()
+    expected = _brute_force_pairs(rows)
+    result = similarity.artist_co_listening(clean_df(spark, rows), heavy_listeners=heavy)
+    got = [(r["artist_a"], r["artist_b"], r["shared_listeners"], r["listeners_a"], r["listeners_b"],
+            round(r["jaccard"], 9)) for r in result.collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected and expected
 
 
 def test_every_listener_gets_one_segment(spark):
