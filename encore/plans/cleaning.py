@@ -19,8 +19,9 @@ def clean_raw_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type the raw zone, quarantine what cannot be typed, keep the earliest
     copy of every play and store the result as the clean Parquet table.
 
-    One pass over the raw rows: the counts are observed while the clean
-    table is written and the rejected rows are split off the same scan.
+    The counts are observed while the clean table is written, so cleaning
+    is one pass over the raw rows; the quarantine is a second, narrow pass
+    that reads only the few columns it keeps.
     Raw and clean tables are registered in the catalog and the clean schema
     is printed. Returns the stored table.
     """
