@@ -115,3 +115,31 @@ def test_good_plus_rejected_equals_input(spark):
     raw = raw_df(spark, [play(1, None), play(1, "bad"), play(1, "2025-09-01T10:00:00Z")])
     assert cleaning.type_plays(raw).count() + cleaning.quarantine_plays(raw).count() == raw.count()
     assert raw.where(F.col("played_at").isNull()).count() == 1
+
+
+def test_dedup_matches_brute_force_on_random_rows(spark):
+    rng = random.Random(11)
+    rows = []
+    for _ in range(600):
+        rows.append((
+            rng.choice([1, 2, 3, None]),
+            rng.choice(["a", "b", "c", "d", None]),
+            rng.choice([100, 200, 300, None]),
+            rng.choice(["x", "y", "", None]),
+            rng.choice([0, 5, 50, None]),
+        ))
+    rows += rows[:40]
+    schema = "listener_id bigint, played_at string, collection_timestamp bigint, name string, popularity int"
+    df = spark.createDataFrame(rows, schema).repartition(5)
+
+    def nulls_first(row):
+        return tuple((0,) if v is None else (1, v) for v in (row[2], row[3], row[4]))
+
+    expected = {}
+    for row in rows:
+        key = row[:2]
+        if key not in expected or nulls_first(row) < nulls_first(expected[key]):
+            expected[key] = row
+    got = [tuple(r) for r in cleaning.dedup_plays(df).collect()]
+    assert len(got) == len(expected)
+    assert {r[:2]: r for r in got} == expected
