@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import heapq
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,77 +28,63 @@ from encore.sources.tables import read_table
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded pre-tokens that a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 #: Ranks per bitmap of the lower level.
-SPAN = 256
-
-
-class RankQueue:
-    """Positions by merge rank; the smallest rank first, then the smallest position."""
-
-    def __init__(self) -> None:
-        self._upper = 0
-        self._lower: dict[int, int] = {}
-        self._buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket:
-            heapq.heappush(bucket, position)
-            return
-        self._buckets[rank] = [position]
-        high = rank // SPAN
-        self._lower[high] = self._lower.get(high, 0) | 1 << rank % SPAN
-        self._upper |= 1 << high
-
-    def pop(self) -> tuple[int, int] | None:
-        upper = self._upper
-        if not upper:
-            return None
-        high = (upper & -upper).bit_length() - 1
-        lower = self._lower[high]
-        first = lower & -lower
-        rank = high * SPAN + first.bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            self._lower[high] = lower = lower ^ first
-            if not lower:
-                self._upper = upper & upper - 1
-        return rank, position
+SPAN_BITS = 8
+SPAN = 1 << SPAN_BITS
 
 
 def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of one pre-token."""
-    if piece in ranks:
-        return [ranks[piece]]
+    """The token ids of one pre-token.
+
+    The queue is written out in the loop, which runs for every new pre-token:
+    ``upper`` has a bit for each span of ranks in use, ``lower`` one for each
+    rank, and ``buckets`` a rank's positions, smallest first.
+    """
+    rank_of = ranks.get
     n = len(piece)
     after = list(range(1, n + 1))  # where the part that begins here ends; 0: no part begins here
     before = list(range(-1, n - 1))
-    queue = RankQueue()
-    for i in range(n - 1):
-        rank = ranks.get(piece[i: i + 2])
-        if rank is not None:
-            queue.push(rank, i)
-    while (best := queue.pop()) is not None:
-        rank, i = best
+    upper, lower, buckets = 0, {}, {}
+    fresh = [(rank, i) for i in range(n - 1) if (rank := rank_of(piece[i: i + 2])) is not None]
+    while True:
+        for rank, i in fresh:
+            if rank in buckets:
+                heappush(buckets[rank], i)
+                continue
+            buckets[rank] = [i]
+            high = rank >> SPAN_BITS
+            lower[high] = lower.get(high, 0) | 1 << (rank & SPAN - 1)
+            upper |= 1 << high
+        if not upper:
+            break
+        high = (upper & -upper).bit_length() - 1
+        bits = lower[high]
+        rank = (high << SPAN_BITS) + (bits & -bits).bit_length() - 1
+        bucket = buckets[rank]
+        if len(bucket) > 1:
+            i = heappop(bucket)
+        else:
+            i = bucket[0]
+            del buckets[rank]
+            lower[high] = bits = bits & bits - 1
+            if not bits:
+                upper &= upper - 1
+        fresh = []
         middle = after[i]
         if not middle or middle == n:
             continue
         end = after[middle]
-        if ranks.get(piece[i:end]) != rank:
+        if rank_of(piece[i:end]) != rank:
             continue  # the parts here have changed since
         after[i], after[middle] = end, 0
         if end < n:
             before[end] = i
-            rank = ranks.get(piece[i: after[end]])
-            if rank is not None:
-                queue.push(rank, i)
+            if (rank := rank_of(piece[i: after[end]])) is not None:
+                fresh.append((rank, i))
         left = before[i]
-        if left >= 0:
-            rank = ranks.get(piece[left:end])
-            if rank is not None:
-                queue.push(rank, left)
+        if left >= 0 and (rank := rank_of(piece[left:end])) is not None:
+            fresh.append((rank, left))
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i: after[i]]])
@@ -117,7 +104,10 @@ class Encoder(dict):
         self._split = regex.compile(SPLIT).findall
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(encode_piece(piece.encode("utf-8"), self.ranks), "<u4").tobytes()
+        data = piece.encode("utf-8")
+        known = self.ranks.get(data)
+        ids = encode_piece(data, self.ranks) if known is None else [known]
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= REMEMBERED:
             self.clear()
         self[piece] = ids
