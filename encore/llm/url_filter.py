@@ -20,9 +20,11 @@ from encore.sources.tables import read_table
 
 #: Verdicts by host and the beginning of the path; a rule holds for subdomains, and the longest that fits wins.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Words of unwanted sites; each counts as seen on so many blocked pages, besides those the rules block.
+#: Words of unwanted sites: in a host they speak for blocking by at least so much, in logarithmic odds.
 UNWANTED = ("casino", "pills", "porn", "spam", "viagra", "xxx", "poker", "betting")
-UNWANTED_PAGES = 1000
+UNWANTED_WEIGHT = 12.0
+#: How often they count as seen when host names are split, though pages may lack them.
+UNWANTED_SEEN = 1000
 #: The longest label a host name may have; longer ones are kept whole.
 LONGEST_LABEL = 63
 LONGEST_WORD = 20
@@ -80,7 +82,7 @@ def segmented(labels: DataFrame, texts: DataFrame) -> DataFrame:
     words = (texts.select(F.explode(F.regexp_extract_all(F.lower(F.regexp_replace("text", "<[^>]{0,1000}>", " ")),
                                                          F.lit(r"[a-z]{2,20}(?![a-z])"), F.lit(0))).alias("word"))
              .groupBy("word").agg(F.count("*").alias("n")))
-    words = words.unionByName(labels.sparkSession.createDataFrame([(w, UNWANTED_PAGES) for w in UNWANTED], "word string, n long"))
+    words = words.unionByName(labels.sparkSession.createDataFrame([(w, UNWANTED_SEEN) for w in UNWANTED], "word string, n long"))
     words = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = float(words.agg(F.sum("n")).first()[0])
     short = labels.where(F.length("label") <= LONGEST_LABEL)
@@ -128,12 +130,11 @@ def judged(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     in_path = sites.select("host", "shape", "bad", "good", F.explode(F.split("shape", r"[^\p{L}\p{N}]+")).alias("word")).where("word <> ''")
     tokens = stored(sites.join(of_host, "host").select("host", "shape", "bad", "good", F.concat(F.lit("host "), "word").alias("token"))
                     .unionByName(in_path.select("host", "shape", "bad", "good", F.concat(F.lit("path "), "word").alias("token"))), "url-words")
-    unwanted = F.when(F.col("token").isin([f"host {w}" for w in UNWANTED]), UNWANTED_PAGES).otherwise(0)
-    counts = stored(tokens.groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-                    .withColumn("bad", F.col("bad") + unwanted), "url-word-counts")
+    counts = stored(tokens.groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "url-word-counts")
     bad, good, kinds = counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
-    weights = counts.select("token", (F.log((F.col("bad") + 1) / ((bad or 0) + kinds + 1.0))
-                                      - F.log((F.col("good") + 1) / ((good or 0) + kinds + 1.0))).alias("weight"))
+    learned = (F.log((F.col("bad") + 1) / ((bad or 0) + kinds + 1.0)) - F.log((F.col("good") + 1) / ((good or 0) + kinds + 1.0)))
+    unwanted = F.when(F.col("token").isin([f"host {w}" for w in UNWANTED]), UNWANTED_WEIGHT)
+    weights = counts.select("token", F.greatest(learned, unwanted).alias("weight"))
     ruled_bad, ruled_good = sites.agg(F.sum("bad"), F.sum("good")).first()
     prior = math.log(((ruled_bad or 0) + 1) / ((ruled_good or 0) + 2))
     scores = tokens.join(weights, "token").groupBy("host", "shape").agg(F.sum("weight").alias("weight"))
