@@ -73,18 +73,17 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
             .select("scope", "sent", "message_id", "p.level", F.xxhash64("p.text").alias("passage")))
     first = (said.where("level = 0").groupBy("scope", "passage")
              .agg(F.min(F.struct("sent", "message_id")).alias("source")))
-    replies = said.where("level = 1").distinct().join(first, ["scope", "passage"])
+    replies = said.where("level = 1").join(first, ["scope", "passage"])
     parents = (replies.where("source.sent < sent").groupBy("message_id").agg(F.max("source").alias("source"))
                .select("message_id", F.col("source.message_id").alias("parent_id")))
     # every round doubles how far up each message has looked
-    above = stored(parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")), "replies")
-    while True:
+    above = parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth"))
+    above = stored(above.withColumn("moved", F.lit(True)), "replies")
+    while not above.where("moved").isEmpty():
         up = above.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        if above.join(up, "root", "left_semi").isEmpty():
-            break
         above = stored(above.join(up, "root", "left").select(
             "message_id", "parent_id", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "replies")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")), "replies")
     out = parsed.join(above, "message_id", "left").select(
         "scope", F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         "sent", "message_id", "parent_id", "role", F.col("own").alias("text"))

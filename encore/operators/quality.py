@@ -31,13 +31,14 @@ def duplicate_copy_conflicts(raw: DataFrame) -> DataFrame:
         .groupBy("listener_id", F.col("_at").alias("played_at"))
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("collection_timestamp").alias("distinct_collections"),
-            F.count_distinct("popularity").alias("popularity_values"),
-            F.count_distinct(F.struct(*content)).alias("_versions"),
+            # a play has few copies, so sets are small, and no row is multiplied for distinct counts
+            F.size(F.collect_set("collection_timestamp")).cast("long").alias("distinct_collections"),
+            F.size(F.collect_set("popularity")).cast("long").alias("popularity_values"),
+            (F.min(F.struct(*content)) != F.max(F.struct(*content))).alias("conflict"),
         )
         .where(F.col("copies") >= 2)
         .select("listener_id", "played_at", "copies", "distinct_collections", "popularity_values",
-                (F.col("_versions") > 1).alias("conflict"))
+                "conflict")
     )
 
 

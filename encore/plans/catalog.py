@@ -12,7 +12,7 @@ from encore.operators import landed
 from encore.plans.inputs import HISTORY, LANDED, RAW, clean_history, raw_rows
 from encore.schemas import CLEAN_PLAY_COLUMNS, PARTITION_COLUMNS, RAW_ZONE_SCHEMA
 from encore.session import use_utc, work_dir
-from encore.sinks.raw_zone import in_collection_range, write_raw_jsonl
+from encore.sinks.raw_zone import append_missing, in_collection_range
 from encore.sinks.tables import write_version
 from encore.sources.catalog import (
     DEFAULT_DATABASE, query_clean, register_table, scan_table, table_partition_columns,
@@ -39,13 +39,9 @@ GROUP BY listener_id, CAST(date_trunc('month', played_at) AS DATE)
 
 
 def raw_zone(spark: SparkSession, folder: str) -> str:
-    """The job folder's raw zone, written from the raw rows on first use."""
+    """The job folder's raw zone, brought up to date with the raw rows."""
     zone = f"{work_dir(spark, folder, 'catalog')}/raw"
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(zone, "_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(marker):
-        write_raw_jsonl(raw_rows(spark, folder), zone)
+    append_missing(raw_rows(spark, folder), zone)
     return zone
 
 

@@ -113,15 +113,18 @@ def merge_into_table(spark: SparkSession, candidates: DataFrame, clean_path: str
     from ``initial`` (or empty). Stored rows are never rewritten; a rerun,
     also after a failed run, appends nothing new. Returns the table read back.
     """
+    table = spark.read.schema(_with_month(spark.createDataFrame([], CLEAN_PLAY_SCHEMA)).schema)
     if not path_exists(spark, f"{clean_path}/_SUCCESS"):
-        start = initial if initial is not None else spark.createDataFrame([], CLEAN_PLAY_SCHEMA)
-        _with_month(start).hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(clean_path)
+        start = _with_month(initial if initial is not None else spark.createDataFrame([], CLEAN_PLAY_SCHEMA))
+        if path_exists(spark, clean_path):  # a creation was stopped: add the rest
+            start = start.join(table.parquet(clean_path).select(*PLAY_KEY), on=PLAY_KEY, how="left_anti")
+        start.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(clean_path)
     fresh = _with_month(candidates)
     months = [r[0] for r in fresh.select(MONTH).distinct().collect()]
-    existing = spark.read.parquet(clean_path).where(F.col(MONTH).isin(months))
+    existing = table.parquet(clean_path).where(F.col(MONTH).isin(months))
     added = fresh.join(existing.select(MONTH, *PLAY_KEY), on=[MONTH, *PLAY_KEY], how="left_anti")
     added.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(clean_path)
-    return spark.read.parquet(clean_path).select(*CLEAN_PLAY_COLUMNS)
+    return table.parquet(clean_path).select(*CLEAN_PLAY_COLUMNS)
 
 
 def merge_raw_into_history(spark: SparkSession, folder: str) -> DataFrame:

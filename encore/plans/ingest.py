@@ -12,8 +12,9 @@ from encore.operators import ingest, landed
 from encore.plans.inputs import LANDED, RAW, RESPONSES, raw_rows
 from encore.schemas import RAW_PLAY_COLUMNS, RESPONSE_KEY
 from encore.session import new_version, use_utc, work_dir
-from encore.sinks.raw_zone import read_raw_zone, write_raw_jsonl
 from encore.sinks.documents import write_snapshot_files
+from encore.sinks.raw_zone import append_missing, read_raw_zone, write_raw_jsonl
+from encore.sinks.tables import append_new
 from encore.sources.tables import read_table
 
 
@@ -108,37 +109,25 @@ def to_json_line(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_responses(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Flatten landed responses into the raw zone under ``root``.
 
-    Responses the raw zone already holds are skipped, so a rerun adds
-    nothing. Valid items are appended as JSON Lines under collection-date
-    folders; malformed items go to ``root/quarantine`` with their reason and
-    each response's status to ``root/polls``. Returns the raw zone's rows of
-    the given responses.
+    Valid items are appended as JSON Lines under collection-date folders;
+    malformed items go to ``root/quarantine`` with their reason and each
+    response's status to ``root/polls``. Each of the three takes only rows it
+    lacks, so a rerun adds nothing, and a run after a stop between or within
+    the writes completes them. Returns the raw zone's rows of the given
+    responses.
     """
     zone = f"{root}/raw"
-    parsed = ingest.parse_responses(responses)
-    if _has_data(spark, zone):
-        done = read_raw_zone(spark, zone).select(*RESPONSE_KEY).distinct()
-        todo = parsed.join(done, on=RESPONSE_KEY, how="left_anti")
-    else:
-        todo = parsed
-    todo = todo.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = ingest.parse_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_raw_jsonl(ingest.flatten_items(todo), zone)
-        ingest.rejected_items(todo).write.mode("append").parquet(f"{root}/quarantine")
-        ingest.poll_summary(todo).write.mode("append").parquet(f"{root}/polls")
+        append_missing(ingest.flatten_items(parsed), zone)
+        append_new(ingest.rejected_items(parsed), f"{root}/quarantine", [*RESPONSE_KEY, "position"])
+        append_new(ingest.poll_summary(parsed), f"{root}/polls", RESPONSE_KEY)
     finally:
-        todo.unpersist()
+        parsed.unpersist()
     keys = parsed.select(*RESPONSE_KEY)
     return read_raw_zone(spark, zone).join(keys, on=RESPONSE_KEY, how="left_semi").select(*RAW_PLAY_COLUMNS)
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def ingest_poll_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the landed responses into the job's raw zone (see ``ingest_responses``)."""
     use_utc(spark)

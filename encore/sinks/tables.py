@@ -44,7 +44,8 @@ def point_table(spark: SparkSession, database: str, name: str, path: str, fmt: s
     """Create table ``database.name`` over ``path``, or point it at ``path``.
 
     An unpartitioned table is switched with one ``ALTER TABLE ... SET
-    LOCATION``. A partitioned table is defined with its partition columns
+    LOCATION``, or defined anew (its files stay) if it had another format,
+    other columns or partitions. A partitioned table is defined with its partition columns
     (which needs ``schema``), re-created over the new folder, and its
     partitions are discovered from the folders.
     """
@@ -52,6 +53,9 @@ def point_table(spark: SparkSession, database: str, name: str, path: str, fmt: s
     full = quote_name(database, name)
     exists = spark.catalog.tableExists(f"{database}.{name}")
     if not partition_by:
+        if exists and not _defined_as(spark, database, name, fmt, schema or spark.read.format(fmt).load(path).schema):
+            spark.sql(f"DROP TABLE {full}")
+            exists = False
         if exists:
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
             spark.catalog.refreshTable(f"{database}.{name}")
@@ -76,6 +80,28 @@ def publish(spark: SparkSession, df: DataFrame, root: str, database: str, name:
     return path, rows
 
 
+def append_new(df: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Append the rows whose ``key`` the Parquet table at ``path`` lacks; nulls match nulls.
+
+    The table is read with the schema of ``df``, so a folder that a stopped
+    write left without data files counts as empty.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        known = spark.read.schema(df.schema).parquet(path).select(*(F.col(c).alias(f"_known_{c}") for c in key)).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in key]
+        df = df.join(known, on=same, how="left_anti")
+    df.write.mode("append").parquet(path)
+
+
+def _defined_as(spark: SparkSession, database: str, name: str, fmt: str, schema: T.StructType) -> bool:
+    """Whether a table has this format and exactly these columns, none of them a partition."""
+    columns = spark.catalog.listColumns(f"{database}.{name}")
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(database, name)}").where("col_name = 'Provider'").first()
+    return (described is not None and described["data_type"].lower() == fmt and not any(c.isPartition for c in columns)
+            and [(c.name, c.dataType) for c in columns] == [(f.name, f.dataType.simpleString()) for f in schema.fields])
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

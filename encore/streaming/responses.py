@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.plans.ingest import ingest_responses
-from encore.schemas import RAW_PLAY_COLUMNS
+from encore.schemas import RAW_PLAY_COLUMNS, RAW_PLAY_SCHEMA
 from encore.sinks.raw_zone import read_raw_zone
 from encore.sinks.tables import path_exists
 
@@ -29,5 +29,5 @@ def run_response_stream(spark: SparkSession, responses: DataFrame, root: str) ->
     query.awaitTermination()
     zone = f"{root}/raw"
     if not path_exists(spark, zone):
-        return spark.createDataFrame([], "listener_id bigint").select("listener_id")
+        return spark.createDataFrame([], RAW_PLAY_SCHEMA)
     return read_raw_zone(spark, zone).select(*RAW_PLAY_COLUMNS)
