@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,100 +18,31 @@ def fans(plays: DataFrame, min_plays: int = 3) -> DataFrame:
     )
 
 
-# Listeners whose artist sets are counted through bit masks instead of
-# pairs: the ones who are fans of the most artists.
-HEAVY_LISTENERS = 1024
-WORD_BITS = 64
-
-
-def _heavy_slots(eligible: DataFrame, heavy_listeners: int) -> DataFrame:
-    """The ``heavy_listeners`` listeners who are fans of the most artists,
-    numbered 0, 1, ... from the fewest artists up (ties to the larger id
-    first). At most ``heavy_listeners`` rows."""
-    degree = eligible.groupBy("listener_id").agg(F.count(F.lit(1)).alias("degree"))
-    top = degree.orderBy(F.col("degree").desc(), F.col("listener_id").asc()).limit(heavy_listeners)
-    ascending = Window.orderBy(F.col("degree").asc(), F.col("listener_id").desc())
-    return top.select("listener_id", (F.row_number().over(ascending) - 1).cast("int").alias("slot"))
-
-
-def _heavy_masks(heavy_fans: DataFrame, words: int) -> DataFrame:
-    """Per artist: its heavy fans as a bit mask of ``words`` longs."""
-    word = (F.col("slot") / WORD_BITS).cast("int")
-    bit = F.expr(f"shiftleft(1L, slot % {WORD_BITS})")
-    per_word = heavy_fans.groupBy("artist_id", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    per_artist = per_word.groupBy("artist_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("m")
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(words - 1)), lambda i: F.coalesce(F.element_at("m", i), F.lit(0).cast("long"))
-    )
-    return per_artist.select("artist_id", dense.alias("mask"))
+# Artists of one listener that a task pairs with all the others.
+PART_ARTISTS = 64
 
 
 def artist_co_listening(plays: DataFrame, min_plays: int = 3, min_shared: int = 5,
-                        heavy_listeners: int = HEAVY_LISTENERS) -> DataFrame:
+                        part_artists: int = PART_ARTISTS) -> DataFrame:
     """Pairs of artists with at least ``min_shared`` common fans, and their Jaccard index.
 
     Artists with fewer fans than ``min_shared`` cannot be in such a pair and
-    are dropped first. The common fans of a pair are counted in two parts:
-
-    * light listeners (all but the ``heavy_listeners`` with the most
-      artists) add the pairs of their own artists, from a self-join on the
-      listener feeding a partial count; none of them has more artists than
-      the least heavy listener;
-    * heavy listeners are never expanded into pairs: each artist carries a
-      bit mask of its heavy fans and a pair's heavy count is the number of
-      bits its two masks share.
-
-    A pair with no light fan in common must share ``min_shared`` heavy fans;
-    then, with heavy fans ordered from the fewest artists up, the first
-    ``n - min_shared + 1`` heavy fans of each artist (n = its heavy fans)
-    hold one fan in common, so joining these prefixes on the fan finds every
-    such pair. The heaviest ``min_shared - 1`` listeners are in no prefix.
+    are dropped first. Every listener adds the pairs of their own artists to a
+    partial count. The pairs of a listener are dealt out: one side of the join
+    is split into parts of about ``part_artists`` artists, the other is copied
+    to each part, so a listener with very many artists is spread over tasks.
     """
     fan = fans(plays, min_plays)
     reach = fan.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
     eligible = fan.join(reach.where(F.col("listeners") >= min_shared), on="artist_id", how="left_semi")
-
-    slots = _heavy_slots(eligible, heavy_listeners)
-    light = eligible.join(F.broadcast(slots), on="listener_id", how="left_anti")
-    a = light.select("listener_id", F.col("artist_id").alias("artist_a"))
-    b = light.select("listener_id", F.col("artist_id").alias("artist_b"))
-    light_pairs = (
-        a.join(b, on="listener_id").where(F.col("artist_a") < F.col("artist_b"))
-        .groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("light"))
-    )
-
-    heavy_fans = eligible.join(F.broadcast(slots), on="listener_id").select("artist_id", "slot")
-    in_artist = Window.partitionBy("artist_id")
-    prefix = (
-        heavy_fans.withColumn("n", F.count(F.lit(1)).over(in_artist))
-        .withColumn("pos", F.row_number().over(in_artist.orderBy("slot")))
-        .where(F.col("pos") <= F.col("n") - min_shared + 1)
-        .select("slot", "artist_id")
-    )
-    pa = prefix.select("slot", F.col("artist_id").alias("artist_a"))
-    pb = prefix.select("slot", F.col("artist_id").alias("artist_b"))
-    heavy_only = (
-        pa.join(pb, on="slot").where(F.col("artist_a") < F.col("artist_b"))
-        .select("artist_a", "artist_b").distinct()
-    )
-    candidates = light_pairs.join(heavy_only, on=["artist_a", "artist_b"], how="full").select(
-        "artist_a", "artist_b", F.coalesce(F.col("light"), F.lit(0)).alias("light")
-    )
-
-    words = max(1, -(-heavy_listeners // WORD_BITS))
-    masks = _heavy_masks(heavy_fans, words)
-    ma = masks.select(F.col("artist_id").alias("artist_a"), F.col("mask").alias("mask_a"))
-    mb = masks.select(F.col("artist_id").alias("artist_b"), F.col("mask").alias("mask_b"))
-    common_bits = F.aggregate(
-        F.zip_with("mask_a", "mask_b", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0).cast("long"),
-        lambda acc, n: acc + n,
-    )
-    heavy = F.when(F.col("mask_a").isNull() | F.col("mask_b").isNull(), F.lit(0)).otherwise(common_bits)
+    parts = eligible.groupBy("listener_id").agg(F.ceil(F.count(F.lit(1)) / part_artists).alias("parts"))
+    dealt = eligible.join(parts, on="listener_id")
+    a = dealt.select("listener_id", F.pmod(F.xxhash64("artist_id"), "parts").alias("part"), F.col("artist_id").alias("artist_a"))
+    b = dealt.select("listener_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                     F.col("artist_id").alias("artist_b"))
     shared = (
-        candidates.join(ma, on="artist_a", how="left").join(mb, on="artist_b", how="left")
-        .select("artist_a", "artist_b", (F.col("light") + heavy).cast("bigint").alias("shared_listeners"))
+        a.join(b, on=["listener_id", "part"]).where(F.col("artist_a") < F.col("artist_b"))
+        .groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("shared_listeners"))
         .where(F.col("shared_listeners") >= min_shared)
     )
 
@@ -151,12 +82,10 @@ def taste_clusters(plays: DataFrame, k: int = 8, dimensions: int = 64, seed: int
 
     Returns each listener's segment, the segment's size and the listener's
     most played artist (ties to the smaller id). With fewer distinct
-    profiles than ``k``, there are as many segments as profiles.
+    profiles than ``k``, the model has fewer segments.
     """
     features = taste_features(plays, dimensions)
-    distinct_profiles = features.select("shares").distinct().count()
-    k = min(k, distinct_profiles)
-    if k < 2:
+    if features.isEmpty():
         segments = features.select("listener_id", F.lit(0).alias("segment"))
     else:
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)

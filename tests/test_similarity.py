@@ -53,12 +53,12 @@ def _hot_listener_plays(seed: int) -> list[dict]:
     return rows
 
 
-@pytest.mark.parametrize("heavy", [0, 1, 3, 7, 1024])
+@pytest.mark.parametrize("part_artists", [1, 3, 64])
 @pytest.mark.parametrize("make_rows", [lambda: _plays(3), lambda: _hot_listener_plays(5)], ids=["mixed", "hot"])
-def test_co_listening_matches_brute_force(spark, make_rows, heavy):
+def test_co_listening_matches_brute_force(spark, make_rows, part_artists):
     rows = make_rows()
     expected = _brute_force_pairs(rows)
-    result = similarity.artist_co_listening(clean_df(spark, rows), heavy_listeners=heavy)
+    result = similarity.artist_co_listening(clean_df(spark, rows), part_artists=part_artists)
     got = [(r["artist_a"], r["artist_b"], r["shared_listeners"], r["listeners_a"], r["listeners_b"],
             round(r["jaccard"], 9)) for r in result.collect()]
     assert len(got) == len(set(got))
