@@ -76,14 +76,16 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     replies = said.where("level = 1").join(first, ["scope", "passage"])
     parents = (replies.where("source.sent < sent").groupBy("message_id").agg(F.max("source").alias("source"))
                .select("message_id", F.col("source.message_id").alias("parent_id")))
-    # every round doubles how far up each message has looked
+    # every round doubles how far up each message has looked; those that have found their root rest
     above = parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth"))
-    above = stored(above.withColumn("moved", F.lit(True)), "replies")
-    while not above.where("moved").isEmpty():
-        up = above.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        above = stored(above.join(up, "root", "left").select(
+    above = stored(above.withColumn("open", F.lit(True)), "replies")
+    while not above.where("open").isEmpty():
+        up = above.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"),
+                          F.col("open").alias("further"))
+        raised = above.where("open").join(up, "root", "left").select(
             "message_id", "parent_id", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")), "replies")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("further", F.lit(False)).alias("open"))
+        above = stored(above.where("not open").unionByName(raised), "replies")
     out = parsed.join(above, "message_id", "left").select(
         "scope", F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         "sent", "message_id", "parent_id", "role", F.col("own").alias("text"))

@@ -54,3 +54,9 @@ def test_replies_follow_what_they_quote(spark):
         17: (17, 0, None), 18: (10, 3, 12)}
     assert found[12].text == "Fine." and found[16].text == ""
     assert reply_ordered(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_a_long_chain_of_replies(spark):
+    messages = [("l", k, k, "ann", f"> word {k - 1}\nword {k}") for k in range(1, 70)]
+    found = reply_ordered(spark.createDataFrame(messages, "scope string, sent long, message_id long, role string, text string")).collect()
+    assert [(r.message_id, r.conversation_id, r.depth) for r in found] == [(k, 1, k - 1) for k in range(1, 70)]
