@@ -27,7 +27,7 @@ from encore.sources.tables import read_table
 #: Labelled texts that a model is fitted on; the choice depends on nothing but their ids.
 TRAINING_TEXTS = 16_000
 #: A learned word or stem stands in at least so many toxic training texts, and in such a share of them.
-LEAST_TEXTS, LEAST_SHARE = 5, 0.01
+LEAST_TEXTS, LEAST_SHARE = 5, 0.02
 #: It is so much likelier in toxic texts than in others (natural logarithm).
 LEAST_WEIGHT = 2.5
 LEXICON_SIZE = 20_000
