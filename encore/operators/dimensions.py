@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import parse_zoneless_utc
@@ -53,3 +53,30 @@ def listener_dimension(plays: DataFrame, raw: DataFrame, window_size: int = 50)
         "last_collected",
         F.coalesce(F.col("full_polls"), F.lit(0)).cast("bigint").alias("full_polls"),
     )
+
+
+#: What a track's version describes, in the order that settles ties.
+TRACK_ATTRIBUTES = ["name", "artist", "artist_id", "album", "album_id", "duration_ms", "explicit"]
+
+
+def track_versions(rows: DataFrame) -> DataFrame:
+    """Every version of a track's attributes with the dates it held.
+
+    ``rows`` are observed plays with ``collection_timestamp`` as an instant. A
+    day's attributes are those collected last that day; a version starts when
+    they differ from the previous collection date's. Rows without a track or
+    collection time say nothing about a version and are left out.
+    """
+    latest = F.struct((-F.unix_micros("collection_timestamp")).alias("age"), *TRACK_ATTRIBUTES)
+    daily = (
+        rows.where(F.col("track_id").isNotNull() & F.col("collection_timestamp").isNotNull())
+        .groupBy("track_id", F.to_date("collection_timestamp").alias("valid_from")).agg(F.min(latest).alias("latest"))
+        .select("track_id", "valid_from", F.struct(*[f"latest.{a}" for a in TRACK_ATTRIBUTES]).alias("attributes"))
+    )
+    by_date = Window.partitionBy("track_id").orderBy("valid_from")
+    before = F.lag("attributes").over(by_date)
+    starts = daily.withColumn("same", before.isNotNull() & before.eqNullSafe(F.col("attributes"))).where(~F.col("same"))
+    return starts.select(
+        "track_id", F.row_number().over(by_date).alias("version"), "attributes.*", "valid_from",
+        F.lead("valid_from").over(by_date).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())

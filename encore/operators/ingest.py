@@ -147,6 +147,11 @@ def validate_items(parsed: DataFrame) -> DataFrame:
     )
 
 
+def whole_polls(parsed: DataFrame) -> DataFrame:
+    """The responses without a malformed item."""
+    return parsed.where(F.forall(F.coalesce(F.col("checked"), F.array()), lambda c: c["reason"].isNull()))
+
+
 def poll_summary(parsed: DataFrame) -> DataFrame:
     """Per response: item count and status ok, empty or malformed."""
     n = F.when(F.col("valid_json"), F.coalesce(_n_items(), F.lit(0)))
@@ -186,14 +191,15 @@ def rejected_items(parsed: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_documents(parsed: DataFrame) -> DataFrame:
+def snapshot_documents(parsed: DataFrame, indented: bool = False) -> DataFrame:
     """Per response with a valid item: its flat records as one JSON array.
 
-    Nulls are written out and non-ASCII text is kept as it is.
+    Nulls are written out and non-ASCII text is kept as it is. ``indented``
+    documents have a line per field.
     """
     good = good_items_array(parsed)
     return parsed.where(F.size(F.coalesce(good, F.array())) > 0).select(
         "listener_id", "collection_timestamp",
         batch_id(parse_zoneless_utc("collection_timestamp")).alias("batch_id"),
-        F.to_json(good, {"ignoreNullFields": "false"}).alias("snapshot"),
+        F.to_json(good, {"ignoreNullFields": "false", "pretty": str(indented).lower()}).alias("snapshot"),
     )

@@ -13,7 +13,8 @@ from encore.schemas import CLEAN_PLAY_COLUMNS, PLAY_KEY, RAW_ZONE_COLUMNS
 COPY_METADATA = {"collection_timestamp", "year", "month", "day", "played_at"}
 
 
-def _collection_date() -> Column:
+def collection_date() -> Column:
+    """The date of a raw row's collection folder."""
     return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
 
 
@@ -93,7 +94,7 @@ def track_popularity_history(raw: DataFrame) -> DataFrame:
     change of the day's maximum from the track's previous observed date."""
     agg = (
         raw.where(F.col("track_id").isNotNull() & F.col("popularity").isNotNull())
-        .groupBy("track_id", _collection_date().alias("collection_date"))
+        .groupBy("track_id", collection_date().alias("collection_date"))
         .agg(F.count(F.lit(1)).alias("observations"),
              F.min("popularity").alias("min_popularity"),
              F.max("popularity").alias("max_popularity"))
@@ -107,7 +108,7 @@ def poll_coverage_gaps(raw: DataFrame, window_size: int = 50) -> DataFrame:
     and whether plays may have been lost between this poll and the previous
     one (a full window that does not reach back to the previous poll)."""
     kept = _kept(raw).select("listener_id", F.col("_at").alias("played_at"),
-                             _collection_date().alias("poll_date"))
+                             collection_date().alias("poll_date"))
     polls = kept.groupBy("listener_id", "poll_date").agg(
         F.count_distinct("played_at").alias("items"),
         F.min("played_at").alias("oldest_play"),

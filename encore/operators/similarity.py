@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def artist_plays(plays: DataFrame) -> DataFrame:
+    """Plays per listener and artist, with the smallest name the artist has there."""
+    return plays.where(F.col("artist_id").isNotNull()).groupBy("listener_id", "artist_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("artist").alias("artist"))
+
+
 def fans(plays: DataFrame, min_plays: int = 3) -> DataFrame:
     """(listener_id, artist_id) pairs where the listener played the artist at least ``min_plays`` times."""
-    return (
-        plays.where(F.col("artist_id").isNotNull())
-        .groupBy("listener_id", "artist_id").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_plays)
-        .select("listener_id", "artist_id")
-    )
+    return artist_plays(plays).where(F.col("n") >= min_plays).select("listener_id", "artist_id")
 
 
 # Artists of one listener that a task pairs with all the others.
@@ -32,7 +33,11 @@ def artist_co_listening(plays: DataFrame, min_plays: int = 3, min_shared: int =
     is split into parts of about ``part_artists`` artists, the other is copied
     to each part, so a listener with very many artists is spread over tasks.
     """
-    fan = fans(plays, min_plays)
+    return paired_artists(fans(plays, min_plays), min_shared, part_artists)
+
+
+def paired_artists(fan: DataFrame, min_shared: int = 5, part_artists: int = PART_ARTISTS) -> DataFrame:
+    """``artist_co_listening`` from the fans of each artist."""
     reach = fan.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
     eligible = fan.join(reach.where(F.col("listeners") >= min_shared), on="artist_id", how="left_semi")
     parts = eligible.groupBy("listener_id").agg(F.ceil(F.count(F.lit(1)) / part_artists).alias("parts"))
@@ -55,6 +60,41 @@ def artist_co_listening(plays: DataFrame, min_plays: int = 3, min_shared: int =
     )
 
 
+# Fans of one artist that a task joins with the artist's pairs.
+PART_FANS = 4096
+
+
+def recommend_artists(counts: DataFrame, min_plays: int = 3, min_shared: int = 5, k: int = 10,
+                      part_fans: int = PART_FANS) -> DataFrame:
+    """Up to ``k`` artists each listener never played, by the artist they are a fan of.
+
+    ``counts`` is what ``artist_plays`` returns. An unheard artist's score is
+    the highest Jaccard index of a pair it makes with one of the listener's
+    artists. A widely loved artist's fans are dealt into parts, and the
+    artist's few pairs are copied to each.
+    """
+    fan = counts.where(F.col("n") >= min_plays).select("listener_id", "artist_id")
+    pairs = paired_artists(fan, min_shared).select("jaccard", F.explode(F.array(
+        F.struct(F.col("artist_a").alias("liked"), F.col("artist_b").alias("artist_id"), F.col("listeners_a").alias("listeners")),
+        F.struct(F.col("artist_b").alias("liked"), F.col("artist_a").alias("artist_id"), F.col("listeners_b").alias("listeners")),
+    )).alias("p")).select("jaccard", "p.*")
+    parts = F.ceil(F.col("listeners") / part_fans).cast("long")
+    sizes = pairs.groupBy("liked").agg(F.max(parts).alias("parts"))
+    dealt = fan.withColumnRenamed("artist_id", "liked").join(sizes, on="liked").select(
+        "listener_id", "liked", F.pmod(F.xxhash64("listener_id"), "parts").alias("part"))
+    copied = pairs.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    best = (
+        dealt.join(copied, on=["liked", "part"])
+        .groupBy("listener_id", "artist_id").agg(F.min(F.struct((-F.col("jaccard")).alias("less"), "liked")).alias("best"))
+        .join(counts.select("listener_id", "artist_id"), on=["listener_id", "artist_id"], how="left_anti")
+        .select("listener_id", "artist_id", (-F.col("best.less")).alias("score"), F.col("best.liked").alias("because_artist_id"))
+    )
+    order = Window.partitionBy("listener_id").orderBy(F.desc("score"), "artist_id")
+    names = counts.groupBy("artist_id").agg(F.min("artist").alias("artist"))
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).join(names, on="artist_id").select(
+        "listener_id", "rank", "artist_id", "artist", "score", "because_artist_id")
+
+
 def taste_features(plays: DataFrame, dimensions: int = 64) -> DataFrame:
     """Each listener's artist shares folded into a fixed-size vector.
 

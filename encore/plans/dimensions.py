@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.operators.dimensions import listener_dimension, track_dimension
-from encore.plans.inputs import clean_history, raw_rows
+from encore.functions import parse_zoneless_utc
+from encore.operators.dimensions import TRACK_ATTRIBUTES, listener_dimension, track_dimension, track_versions
+from encore.plans.inputs import clean_history, raw_rows, stored_history
 from encore.session import work_dir
 from encore.sinks.tables import publish
 from encore.sources.catalog import DEFAULT_DATABASE
@@ -25,3 +27,15 @@ def build_listener_dimension(spark: SparkSession, folder: str) -> DataFrame:
     dim = listener_dimension(clean_history(spark, folder), raw_rows(spark, folder))
     path, _ = publish(spark, dim, root, DEFAULT_DATABASE, "listeners")
     return spark.read.parquet(path)
+
+
+def build_track_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each track's descriptive data over the collection dates
+    of the stored history and the raw rows; stored as table ``track_versions``."""
+    columns = ["track_id", *TRACK_ATTRIBUTES]
+    collected = parse_zoneless_utc("collection_timestamp").alias("collection_timestamp")
+    rows = stored_history(spark, folder).select(*columns, F.col("collection_timestamp")).unionByName(
+        raw_rows(spark, folder).select(*columns, collected))
+    root = work_dir(spark, folder, "dimensions")
+    path, _ = publish(spark, track_versions(rows), root, DEFAULT_DATABASE, "track_versions")
+    return spark.read.parquet(path)

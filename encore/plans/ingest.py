@@ -106,20 +106,24 @@ def to_json_line(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_responses(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
+def ingest_responses(spark: SparkSession, responses: DataFrame, root: str, on_error: str = "drop_item") -> DataFrame:
     """Flatten landed responses into the raw zone under ``root``.
 
     Valid items are appended as JSON Lines under collection-date folders;
     malformed items go to ``root/quarantine`` with their reason and each
     response's status to ``root/polls``. Each of the three takes only rows it
     lacks, so a rerun adds nothing, and a run after a stop between or within
-    the writes completes them. Returns the raw zone's rows of the given
-    responses.
+    the writes completes them. With ``on_error="drop_response"`` one malformed
+    item keeps its whole response out of the raw zone. Returns the raw zone's
+    rows of the given responses.
     """
+    if on_error not in ("drop_item", "drop_response"):
+        raise ValueError(f"on_error must be 'drop_item' or 'drop_response', not {on_error!r}")
     zone = f"{root}/raw"
     parsed = ingest.parse_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_missing(ingest.flatten_items(parsed), zone)
+        kept = parsed if on_error == "drop_item" else ingest.whole_polls(parsed)
+        append_missing(ingest.flatten_items(kept), zone)
         append_new(ingest.rejected_items(parsed), f"{root}/quarantine", [*RESPONSE_KEY, "position"])
         append_new(ingest.poll_summary(parsed), f"{root}/polls", RESPONSE_KEY)
     finally:
@@ -135,6 +139,24 @@ def ingest_poll_responses(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_responses(spark, read_table(spark, folder, RESPONSES), root)
 
 
+def collect_polls_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """The original collector's run: a poll with a malformed item is discarded whole.
+
+    Kept polls go to the job's raw zone and, as indented JSON arrays, to its
+    ``snapshots``. Its ``polls`` table tells each poll's status, and
+    ``quarantine`` why a poll was discarded.
+    """
+    use_utc(spark)
+    root = work_dir(spark, folder, "collect_polls_parity")
+    responses = read_table(spark, folder, RESPONSES)
+    plays = ingest_responses(spark, responses, root, on_error="drop_response")
+    kept = ingest.whole_polls(ingest.parse_responses(responses))
+    write_snapshot_files(ingest.snapshot_documents(kept, indented=True), f"{root}/snapshots/{new_version()}")
+    discarded = spark.read.parquet(f"{root}/quarantine").select(*RESPONSE_KEY).distinct().count()
+    print(f"collect_polls_parity: {discarded} polls discarded, reasons in {root}/quarantine")
+    return plays
+
+
 def snapshot_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Each poll's valid records as one JSON array document, written as files
     in ``batch_id=/listener_id=`` folders and returned with the poll's key."""

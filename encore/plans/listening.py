@@ -10,8 +10,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import approx, profiles, rankings, repeats, similarity, time_patterns, trends
+from encore.operators import approx, profiles, rankings, recap, repeats, similarity, time_patterns, trends
 from encore.plans.inputs import clean_history
+from encore.session import work_dir
+from encore.sinks.tables import write_version
 
 # The local time zone of the hour-by-weekday report.
 LOCAL_TZ = "America/Bogota"
@@ -19,6 +21,9 @@ LOCAL_TZ = "America/Bogota"
 # recent_plays lists plays strictly before the poll of this instant.
 RECENT_BEFORE = datetime(2025, 11, 30, 6, 0, 0, tzinfo=timezone.utc)
 
+# The year and time zone of the listeners' year in review.
+RECAP_YEAR, RECAP_TZ = 2025, "Europe/Madrid"
+
 
 def plays_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Plays, time and share per UTC hour of day for each listener."""
@@ -145,6 +150,21 @@ def listening_diversity(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.listening_diversity(clean_history(spark, folder))
 
 
+def population_diversity(spark: SparkSession, folder: str) -> DataFrame:
+    """Variety of all listening together, per month and in total."""
+    return profiles.population_diversity(clean_history(spark, folder))
+
+
+def heard_time_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours each listener really heard, plays cut short by the next one counted in part."""
+    return profiles.heard_time_estimate(clean_history(spark, folder))
+
+
+def listening_recap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's year in review in local time."""
+    return recap.listening_recap(clean_history(spark, folder), RECAP_YEAR, RECAP_TZ)
+
+
 def consumption_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Consumption per listener plus a total row."""
     return profiles.consumption_summary(clean_history(spark, folder))
@@ -185,6 +205,16 @@ def artist_co_listening(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.artist_co_listening(clean_history(spark, folder), min_plays=3, min_shared=5)
 
 
+def recommend_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten unheard artists for each listener, by what fans of their artists play.
+
+    The plays are counted per listener and artist once, and these counts stored.
+    """
+    counts = similarity.artist_plays(clean_history(spark, folder))
+    path = write_version(counts, work_dir(spark, folder, "recommend_artists"), "artist_plays")
+    return similarity.recommend_artists(spark.read.parquet(path), min_plays=3, min_shared=5, k=10)
+
+
 def taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight taste segments of listeners from their artist shares."""
     return similarity.taste_clusters(clean_history(spark, folder), k=8)

@@ -12,7 +12,7 @@ from encore.operators.cleaning import clean_plays, merge_plays
 from encore.plans.inputs import clean_history
 from encore.schemas import CLEAN_PLAY_COLUMNS, RAW_ZONE_COLUMNS
 from encore.session import use_utc, work_dir
-from encore.sinks.tables import publish, quote_name
+from encore.sinks.tables import publish, quote_name, write_version
 from encore.sources.catalog import DEFAULT_DATABASE
 
 # Marts written at the same time: each is a small job over the same input,
@@ -40,13 +40,12 @@ def refresh(spark: SparkSession, plays: DataFrame, root: str, database: str = DE
             stored: bool = False) -> DataFrame:
     """Store every mart computed from ``plays`` as a new table version.
 
-    Computed plays are checkpointed once (to the shared checkpoint folder)
-    so that the marts read them instead of recomputing the merge thirteen
-    times; plays read straight from a stored table (``stored=True``) are
+    Computed plays are stored once as Parquet, so that each mart reads the
+    columns it needs instead of recomputing the merge; plays read straight from a stored table (``stored=True``) are
     used as they are. A few marts are written at a time. Returns one row
     per mart with the rows stored.
     """
-    base = plays if stored else plays.checkpoint(eager=True)
+    base = plays if stored else spark.read.parquet(write_version(plays, root, "plays"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
 
     def store(name: str) -> tuple[str, int]:
