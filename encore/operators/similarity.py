@@ -128,7 +128,8 @@ def taste_clusters(plays: DataFrame, k: int = 8, dimensions: int = 64, seed: int
     if features.isEmpty():
         segments = features.select("listener_id", F.lit(0).alias("segment"))
     else:
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
+        # the block solver fails where there are fewer centres than k
+        model = KMeans(k=k, seed=seed, solver="row", featuresCol="features", predictionCol="segment").fit(features)
         segments = model.transform(features).select("listener_id", F.col("segment").cast("int").alias("segment"))
     favourite = (
         plays.where(F.col("artist_id").isNotNull())
