@@ -15,11 +15,11 @@ Each candidate group's full sets then meet once, and links are confirmed there.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
@@ -32,11 +32,13 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 TREES = 16
 LEVELS = 3
-#: A branch of more documents branches again; after the last level it is dealt into parts of this size.
+#: A branch of more documents branches again, up to the last level.
 SMALL_NODE = 64
-#: A candidate group of more texts is confirmed in parts of this size.
+#: A last branch or candidate group that weighs more is compared in parts of about this weight.
 GROUP_PART = 4096
-#: Members that every part of a divided branch or group shares, so that parts stay connected.
+#: A text weighs one, or more if it has more shingles than this, so that a part's memory is bounded.
+SHINGLES_PER_WEIGHT = 2048
+#: Members that every part of a divided branch or group shares, so that most members are connected at once.
 PIVOTS = 4
 #: Candidates share at least this many of the TREES * LEVELS minwise values (36 are expected at the limit).
 SKETCH_MATCHES = 23
@@ -134,9 +136,9 @@ def _spread(similar, n: int) -> Iterator[tuple[int, int]]:
 
 
 def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate links within each small branch."""
+    """Candidate links within each branch, or part of one."""
     a, b = [], []
-    for _, ids, values in _by_group(batches, "node", lambda x: x.column("minima").to_pylist()):
+    for _, ids, values in _by_group(batches, "part", lambda x: x.column("minima").to_pylist()):
         sketch = np.frombuffer(b"".join(values), np.uint64).reshape(len(ids), -1)
         if len(ids) == 2:
             if np.count_nonzero(sketch[0] == sketch[1]) >= SKETCH_MATCHES:
@@ -173,36 +175,71 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _link_batch(*map(list, zip(*links)))
 
 
-def _parts(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """Deal groups of more than ``size`` sets (column ``n``) into parts, as column ``part``.
+def _share(seed: int, total: Column) -> tuple[Column, Column]:
+    """How many parts a ``total`` weight needs, and the part that a set falls into."""
+    parts = F.ceil(total / GROUP_PART).cast("long")
+    return parts, F.pmod(F.xxhash64("set_id", F.lit(seed)), parts)
 
-    Every part also gets the group's few smallest sets by hash, its pivots.
-    """
-    parts = F.ceil(F.col("n") / size).cast("long")
-    own = F.pmod(F.xxhash64("set_id", key), parts)
-    small = rows.where(F.col("n") <= size).withColumn("part", F.col(key))
-    large = rows.where(F.col("n") > size)
+
+def _every(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+
+
+def _parts(groups: DataFrame) -> DataFrame:
+    """``(part, set_id)``: groups dealt into parts that share the group's pivots."""
+    parts, own = _share(0, F.col("total"))
+    small = groups.where(F.col("total") <= GROUP_PART).select(F.col("node").alias("part"), "set_id")
+    large = groups.where(F.col("total") > GROUP_PART)
     # one pivot from each of PIVOTS slices of a group: an aggregate, so no group is gathered
-    pivots = (large.groupBy(key, F.pmod(F.xxhash64("set_id"), F.lit(PIVOTS)).alias("slice"))
-              .agg(F.min("set_id").alias("set_id"), F.first("n").alias("n")).drop("slice")
-              .withColumn("p", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))))
-    dealt = large.select("*", own.alias("p")).unionByName(pivots.select(*rows.columns, "p"))
-    return small.unionByName(dealt.withColumn("part", F.xxhash64(key, "p")).drop("p"))
+    pivots = (large.groupBy("node", F.pmod(F.xxhash64("set_id"), F.lit(PIVOTS)).alias("slice"))
+              .agg(F.min("set_id").alias("set_id"), F.first("total").alias("total"))
+              .select("node", "set_id", _every(parts).alias("p")))
+    dealt = large.select("node", "set_id", own.alias("p")).unionByName(pivots)
+    return small.unionByName(dealt.select(F.xxhash64("node", "p").alias("part"), "set_id"))
+
+
+def _left_apart(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """``(part, set_id)`` of what remains to compare in divided groups.
+
+    Sets outside the largest component of their group meet every part of it.
+    Sets within that component are connected already.
+    """
+    placed = stored(groups.where(F.col("total") > GROUP_PART).join(found.withColumnRenamed("id", "set_id"), "set_id", "left")
+                    .withColumn("component", F.coalesce("component", "set_id")), "divided-groups")
+    largest = (placed.groupBy("node", "component").agg(F.count("*").alias("n"))
+               .groupBy("node").agg(F.max(F.struct("n", "component"))["component"].alias("largest")))
+    apart = placed.join(largest, "node").where("component <> largest")
+    apart_total = apart.groupBy("node").agg(F.sum("weight").alias("apart_total"))
+    (rows, row), (columns, column) = _share(1, F.col("apart_total")), _share(0, F.col("total"))
+    sides = (apart.join(apart_total, "node").select("node", "set_id", row.alias("i"), _every(columns).alias("j")),
+             placed.join(apart_total, "node").select("node", "set_id", _every(rows).alias("i"), column.alias("j")))
+    return sides[0].unionByName(sides[1]).select(F.xxhash64("node", "i", "j").alias("part"), "set_id")
+
+
+def _connected(groups: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(id, component)`` of the sets that links within ``groups(node, set_id, weight, total)`` connect.
+
+    ``compare`` finds the links within parts of bounded weight. No link is
+    lost to the division of a large group.
+    """
+    links = stored(compare(_parts(groups)), "links-in-parts")
+    found = connected_components(links)
+    if groups.where(F.col("total") > GROUP_PART).isEmpty():
+        return found
+    return connected_components(links.unionByName(compare(_left_apart(groups, found))))
 
 
 def _small_nodes(paths: DataFrame) -> DataFrame:
-    """``(node, set_id)`` of the branches to compare, each of a bounded size."""
+    """``(node, set_id, weight, total)`` of the branches to compare: small ones, and all of the last level."""
     found = None
     for level in range(LEVELS):
         node = f"node{level}"
-        sizes = paths.groupBy(node).agg(F.count("*").alias("n")).where("n > 1")
-        rows = stored(paths.drop("n").join(sizes, node), "nodes")
-        last = level == LEVELS - 1
-        ready = rows.select("set_id", F.col(node).alias("node"), "n")
-        ready = _parts(ready, "node", SMALL_NODE).select(F.col("part").alias("node"), "set_id") if last else (
-            ready.where(F.col("n") <= SMALL_NODE).select("node", "set_id"))
+        sizes = paths.groupBy(node).agg(F.count("*").alias("total")).where("total > 1")
+        rows = stored(paths.drop("total").join(sizes, node), "nodes")
+        ready = rows if level == LEVELS - 1 else rows.where(F.col("total") <= SMALL_NODE)
+        ready = ready.select(F.col(node).alias("node"), "set_id", F.lit(1).alias("weight"), "total")
         found = ready if found is None else found.unionByName(ready)
-        paths = rows.where(F.col("n") > SMALL_NODE)
+        paths = rows.where(F.col("total") > SMALL_NODE)
     return found
 
 
@@ -213,8 +250,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id reachable over links), ``kept`` (whether
     that is the document itself), ``text_key`` (a hash of the text, null for a
-    null text) and ``group_id`` (the same within a group, null without words). A text without words links with nothing. Repeated rows
-    get equal results. Null ids are never a component's id, unless all are null.
+    null text) and ``group_id`` (the same within a group, null without words).
+    A text without words links with nothing. Repeated rows get equal results. Null ids are never a component's id, unless all are null.
     """
     texts = docs.select("doc_id", "text", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key"))
     rows = stored(texts.select("doc_id", "text_key", "text").mapInArrow(
@@ -223,22 +260,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # one text stands for each set, whatever number of documents share it
     sets = stored(sets.groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("text_key", "doc_id")).alias("shown"),
-        F.first("minima").alias("minima")), "sets")
+        F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima")), "sets")
 
     paths = sets.select("set_id", "minima").mapInArrow(
         _paths, "set_id long, " + ", ".join(f"node{k} long" for k in range(LEVELS)))
-    nodes = _small_nodes(paths).join(sets.select("set_id", "minima"), "set_id")
-    candidates = (nodes.repartition("node").sortWithinPartitions("node", "set_id")
-                  .mapInArrow(_compare_sketches, "a long, b long"))
-    groups = connected_components(candidates).withColumnRenamed("id", "set_id")
-
-    members = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")
-    members = _parts(members, "component", GROUP_PART).join(sets.select("set_id", "shown.*"), "set_id")
-    full = texts.join(members.select("part", "set_id", "text_key", F.col("doc_id").alias("shown_id")),
-                      "text_key").where("doc_id <=> shown_id").select("part", "set_id", "text")
-    links = (full.repartition("part").sortWithinPartitions("part", "set_id")
-             .mapInArrow(_confirm, "a long, b long"))
-    linked = connected_components(links).withColumnRenamed("id", "set_id")
+
+    def sketched(parts: DataFrame) -> DataFrame:
+        return (parts.join(sets.select("set_id", "minima"), "set_id").repartition("part")
+                .sortWithinPartitions("part", "set_id").mapInArrow(_compare_sketches, "a long, b long"))
+
+    def confirmed(parts: DataFrame) -> DataFrame:
+        shown = parts.join(sets.select("set_id", "shown.*"), "set_id").withColumnRenamed("doc_id", "shown_id")
+        full = texts.join(shown, "text_key").where("doc_id <=> shown_id").select("part", "set_id", "text")
+        return (full.repartition("part").sortWithinPartitions("part", "set_id")
+                .mapInArrow(_confirm, "a long, b long"))
+
+    groups = _connected(_small_nodes(paths), sketched).toDF("set_id", "node")
+    weight = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / SHINGLES_PER_WEIGHT))
+    groups = groups.join(sets.select("set_id", weight.alias("weight")), "set_id")
+    groups = stored(groups.join(groups.groupBy("node").agg(F.sum("weight").alias("total")), "node"), "candidates")
+    linked = _connected(groups, confirmed).withColumnRenamed("id", "set_id")
 
     of_set = (sets.select("set_id", "first_id").join(linked, "set_id", "left")
               .select("set_id", "first_id", F.coalesce("component", "set_id").alias("group_id")))

@@ -4,6 +4,7 @@ import random
 import re
 
 from encore.llm.components import connected_components
+from encore.llm import near_duplicates as near_duplicates_module
 from encore.llm.near_duplicates import near_duplicates, without_near_duplicates
 from tests.llm.conftest import words
 
@@ -42,6 +43,19 @@ def test_groups_of_odd_and_similar_texts(make_docs, odd_texts):
     assert all(r.kept == (r.doc_id is not None and r.doc_id == r.component_id) for r in found)
 
 
+def test_divided_groups_lose_no_link(make_docs, monkeypatch):
+    """Texts that each resemble only their neighbours, in groups far larger than a part."""
+    monkeypatch.setattr(near_duplicates_module, "SMALL_NODE", 2)
+    monkeypatch.setattr(near_duplicates_module, "GROUP_PART", 4)
+    rows = []
+    for seed in (21, 22):
+        long = words(seed, 500)
+        rows += [(seed * 100 + k, " ".join(long[8 * k: 8 * k + 70])) for k in range(50)]
+    found = near_duplicates(make_docs(rows)).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == expected_groups(rows)
+    assert {r.component_id for r in found} == {2100, 2200}
+
+
 def test_one_document_of_each_group_stays(make_docs, odd_texts):
     docs = make_docs(odd_texts)
     left = without_near_duplicates(docs)
