@@ -76,12 +76,12 @@ def dedup_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_clean_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the deduplicated raw plays as the clean Parquet table and read
+    """Write the deduplicated raw plays as a clean Parquet table and read
     it back. Each run writes a new version and points the catalog table
-    ``clean`` at it, replacing the previous output for readers by name;
+    ``clean_raw_plays`` at it, replacing the previous output for readers by name;
     earlier versions are left in place."""
     root = work_dir(spark, folder, "write_clean_parquet")
-    path, _ = publish(spark, cleaned_raw(spark, folder), root, DEFAULT_DATABASE, "clean")
+    path, _ = publish(spark, cleaned_raw(spark, folder), root, DEFAULT_DATABASE, "clean_raw_plays")
     return spark.read.parquet(path)
 
 

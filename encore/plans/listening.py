@@ -107,7 +107,8 @@ def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per listener: number, size and length of sessions."""
-    return repeats.session_summary(repeats.listening_sessions(clean_history(spark, folder), gap_minutes=30))
+    return repeats.session_summary(repeats.listening_sessions(
+        clean_history(spark, folder), gap_minutes=30, count_tracks=False))
 
 
 def active_day_streaks(spark: SparkSession, folder: str) -> DataFrame:

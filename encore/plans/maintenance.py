@@ -9,17 +9,17 @@ from encore.plans.inputs import HISTORY, LANDED, RAW, RESPONSES
 from encore.schemas import CLEAN_PLAY_COLUMNS
 from encore.session import new_version, use_utc, work_dir
 from encore.sinks.tables import compact, latest_version, point_table, write_version
-from encore.sources.catalog import DEFAULT_DATABASE
+from encore.sources.catalog import DEFAULT_DATABASE, scan_table, table_partition_columns
 from encore.sources.tables import read_table, table_path
 
 
 def compact_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the stored history into few large files as a new version and
-    point the catalog's ``clean`` table at it in one step."""
+    point the catalog's ``play_history`` table at it in one step."""
     use_utc(spark)
     root = work_dir(spark, folder, "compact_clean_table")
     path = compact(spark, read_table(spark, folder, HISTORY), root, "clean")
-    point_table(spark, DEFAULT_DATABASE, "clean", path)
+    point_table(spark, DEFAULT_DATABASE, HISTORY, path)
     return spark.read.parquet(path).select(*CLEAN_PLAY_COLUMNS)
 
 
@@ -58,9 +58,32 @@ def forget_listener_in(spark: SparkSession, folder: str, root: str, listener_id:
     return spark.createDataFrame(results, "table_name string, rows_removed bigint, rows_left bigint")
 
 
+def forget_in_catalog(spark: SparkSession, root: str, listener_id: int) -> None:
+    """Rewrite the catalog's tables that still hold rows of a listener and point their names at the rest.
+
+    Tables without a ``listener_id`` column and tables without such rows stay
+    as they are. The files of earlier versions are left for the storage's own
+    expiry.
+    """
+    for entry in spark.catalog.listTables(DEFAULT_DATABASE):
+        if entry.isTemporary:
+            continue
+        table = scan_table(spark, DEFAULT_DATABASE, entry.name)
+        if "listener_id" not in table.columns:
+            continue
+        hit = F.coalesce(F.col("listener_id") == listener_id, F.lit(False))
+        if table.where(hit).isEmpty():
+            continue
+        parts = table_partition_columns(spark, DEFAULT_DATABASE, entry.name)
+        left = table.where(~hit).hint("rebalance", *parts)
+        path = write_version(left, root, f"catalog-{entry.name}", partition_by=parts)
+        point_table(spark, DEFAULT_DATABASE, entry.name, path, schema=table.schema, partition_by=parts)
+
+
 def forget_listener(spark: SparkSession, folder: str) -> DataFrame:
-    """Erase the smallest listener id of the stored history from every table,
-    then refresh the marts from the rewritten tables."""
+    """Erase the smallest listener id of the stored history from every input table,
+    refresh the marts from the rewritten tables, then erase it from all other
+    tables that the catalog names."""
     from encore.plans.marts import refresh_marts_from
 
     use_utc(spark)
@@ -68,4 +91,6 @@ def forget_listener(spark: SparkSession, folder: str) -> DataFrame:
     listener_id = read_table(spark, folder, HISTORY).agg(F.min("listener_id")).first()[0]
     report = forget_listener_in(spark, folder, root, listener_id)
     refresh_marts_from(spark, root, latest_version(spark, root, HISTORY), latest_version(spark, root, RAW))
+    if listener_id is not None:
+        forget_in_catalog(spark, root, listener_id)
     return report

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from encore.sinks.raw_zone import read_raw_zone, scan_raw_partitions, write_raw_jsonl
+from encore.sinks.raw_zone import in_collection_range, read_raw_zone, scan_raw_partitions, write_raw_jsonl
 from encore.sinks.tables import compact, latest_version, publish
 from encore.sources.catalog import scan_table
 from tests.helpers import canonical_rows, play, raw_df
@@ -40,6 +40,16 @@ def test_folder_range_is_pruned(spark, scratch):
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
 
 
+def test_range_of_folders_across_a_year(spark, scratch):
+    days = [("2024", "12", "30"), ("2024", "12", "31"), ("2025", "01", "01"), ("2025", "02", "01"), ("2025", "12", "31"),
+            ("2026", "01", "15"), ("2026", "02", "01"), (None, "01", "01")]
+    path = os.path.join(scratch, "days")
+    spark.createDataFrame(days, "year string, month string, day string").write.parquet(path)
+    found = spark.read.parquet(path).where(in_collection_range("2024-12-31", "2026-01-15"))
+    assert sorted(map(tuple, found.collect())) == days[1:6]
+    assert "GreaterThanOrEqual(year,2024)" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_publish_replaces_table_atomically(spark, scratch):
     first, n1 = publish(spark, spark.range(3), scratch, "testdb", "numbers")
     second, n2 = publish(spark, spark.range(5), scratch, "testdb", "numbers")
