@@ -154,7 +154,7 @@ def shared_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataF
         f"row struct<doc_id:{dict(docs.dtypes)['doc_id']},text_key:long>, n_words long, prints {PRINTS}")
         .select("row.*", "n_words", "prints"), "prints")
     hits = (rows.where(F.size("prints") > 0).select("text_key", F.explode("prints").alias("p"))
-            .select("text_key", "p.*").dropDuplicates(["text_key", "at", "print"]).join(prints.drop("n_words"), "print"))
+            .select("text_key", "p.*").distinct().join(prints.drop("n_words"), "print"))
     passages = hits.select("text_key", "at", "words", "item_id", "item_words").mapInArrow(
         _extend, f"text_key long, item_id {dict(items.dtypes)['item_id']}, start long, end long")
     return rows.drop("prints"), passages

@@ -45,6 +45,15 @@ def test_shared_passages_match_a_search_for_every_window(spark, make_docs, odd_t
     assert contamination(make_docs(docs), items.limit(0)).where("n_hit > 0").collect() == []
 
 
+def test_items_of_five_words_and_longer_ones_are_found_at_one_place(spark, make_docs):
+    item = words(22, 30)
+    items = [(100, " ".join(item)), *((k, " ".join(item[k: k + 5])) for k in range(26))]
+    found = contamination(make_docs([(1, " ".join(item)), (2, " ".join(item[3:13]))]),
+                          spark.createDataFrame(items, "item_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.n_hit, r["items"]) for r in found] == [(30, sorted(str(i) for i, _ in items)),
+                                                      (10, sorted(map(str, [100, *range(3, 9)])))]
+
+
 def test_grammar_learns_insults_and_scores_held_out_texts(spark, make_docs):
     rng, common = random.Random(6), words(30, 120)
     texts = [(k, " ".join(rng.choices(common, k=30) + (["you", "blorp"] if k % 3 == 0 else []) + rng.choices(common, k=5)))
