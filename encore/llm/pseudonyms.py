@@ -17,13 +17,22 @@ from encore.sources.tables import read_table
 
 ROUNDS = 6
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)"
 SOCIAL = r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])"
 DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-]|\.\d)"
+OTHERS = "|".join((EMAIL, PHONE, SOCIAL, DATE, ADDRESS))
+#: Card numbers as they are usually written: unbroken, by fours, 4-6-5, 4-6-4, 6-13 or 8-8.
+CARD = (r"\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -](?:\d{1,4}|\d{4}[ -]\d{1,3})|\d{4}[ -]\d{6}[ -]\d{4,5}"
+        r"|\d{6}[ -]\d{13}|\d{8}[ -]\d{8}")
+#: Any other grouping; only a number that stands alone is read so.
+LOOSE_CARD = r"\d(?:[ -]?\d){12,18}"
+#: Numbers side by side, up to one that begins another form. Which of them make up a card is for the check digit to say.
+NUMBERS = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{OTHERS})\d++(?!\w))*+"
 #: An earlier form wins where two begin at the same place.
-ANY = "|".join((EMAIL, PHONE, SOCIAL, DATE, ADDRESS, CARD))
+ANY = f"{OTHERS}|{NUMBERS}"
+#: The same with one card number at a time, for counting.
+EACH = rf"{OTHERS}|(?<![\w.-])(?:{CARD}|\d(?:(?:[ -](?!{OTHERS}))?\d){{12,18}})(?![\w-])"
 #: Every form holds this; most texts don't and need no closer look.
 HINT = r"@|\d[ .-]?\d"
 
@@ -85,7 +94,33 @@ def _card(m: Column, key: str) -> Column:
     digits = F.array(*(F.lit(str(d)) for d in range(10)))
     # one-element arrays name a value, so that it is computed once
     whole = F.transform(F.array(body), lambda b: F.concat(b, F.filter(digits, lambda d: _valid_card(F.concat(b, d)))[0]))
-    return F.when(_valid_card(m), whole[0]).otherwise(m)
+    return whole[0]
+
+
+def _cards(m: Column, key: str) -> Column:
+    """Replace every card among numbers side by side; numbers before and after it stay."""
+    def replaced(groups: Column) -> Column:
+        def joined(i: Column, n: Column) -> Column:
+            return F.array_join(F.slice(groups, i + 1, n), "")
+
+        def is_card(i: Column, n: Column) -> Column:
+            number = F.regexp_replace(joined(i, n), "^[ -]", "")
+            alone = (i == 0) & (n == F.size(groups)) & number.rlike(f"^(?:{LOOSE_CARD})$")
+            return (number.rlike(f"^(?:{CARD})$") | alone) & _valid_card(number)
+
+        def step(s: Column, i: Column) -> Column:
+            sizes = F.array(*map(F.lit, (1, 4, 5, 3, 2)), F.size(groups))
+            size = F.get(F.filter(sizes, lambda n: is_card(i, n)), F.lit(0))
+            text = F.transform(F.array(size), lambda n: F.when(n.isNull(), groups[i]).otherwise(
+                F.transform(F.array(joined(i, n)), lambda t: F.concat(
+                    F.regexp_extract(t, "^[ -]?", 0), _card(F.regexp_replace(t, "^[ -]", ""), key)))[0]))
+            taken = F.struct(F.concat(s["text"], text[0]).alias("text"), (i + F.coalesce(size, F.lit(1))).alias("next"))
+            return F.when(i < s["next"], s).otherwise(taken)
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda s: s["text"])
+
+    return F.transform(F.array(F.regexp_extract_all(m, F.lit(r"[ -]?\d+"), F.lit(0))), replaced)[0]
 
 
 def _phone(m: Column, key: str) -> Column:
@@ -144,7 +179,7 @@ def pseudonymized(text: Column, key: str) -> Column:
     def new(m: Column) -> Column:
         return (F.when(m.contains("@"), _email(m, key)).when(m.rlike(f"^(?:{PHONE})$"), _phone(m, key))
                 .when(m.rlike(f"^(?:{SOCIAL})$"), _social(m, key)).when(m.rlike(f"^(?:{DATE})$"), _date(m, key))
-                .when(m.rlike(f"^(?:{ADDRESS})$"), _address(m, key)).otherwise(_card(m, key)))
+                .when(m.rlike(f"^(?:{ADDRESS})$"), _address(m, key)).otherwise(_cards(m, key)))
 
     found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), new)
     pieces = F.zip_with(F.split(text, ANY, -1), found, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit(""))))
@@ -162,5 +197,5 @@ def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "corpus
     ``n_values`` counts what looks like one, valid or not; it is 0 for a null text.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    count = F.when(F.col("text").rlike(HINT), F.regexp_count("text", F.lit(ANY))).otherwise(0)
+    count = F.when(F.col("text").rlike(HINT), F.regexp_count("text", F.lit(EACH))).otherwise(0)
     return pseudonymize(docs.withColumn("n_values", count.cast("long")), key)

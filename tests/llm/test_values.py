@@ -61,3 +61,18 @@ def test_pseudonyms_keep_form_and_links(spark, make_docs):
     other = pseudonymize(docs, "other key").where("doc_id = 1").first().text
     assert not set(other.split("; ")[: len(values)]) & set(first)
     assert pseudonymize(docs.limit(0), "key").collect() == []
+
+
+def test_cards_beside_other_numbers(spark, make_docs):
+    cards = ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "41 11 11 11 11 11 11 11"]
+    alone = [r.text for r in pseudonymize(make_docs(list(enumerate(cards))), "key").orderBy("doc_id").collect()]
+    assert not set(alone) & set(cards)
+    kept = ["{} 12/27", "{} 123", "{} 7 items", "2024 {}", "{} 12th", "{} 1 2 3 4 5 6 7 8"]
+    docs = [(k, form.format(card)) for k, (form, card) in enumerate((f, c) for f in kept for c in cards[:3])]
+    found = [r.text for r in pseudonymize(make_docs(docs), "key").orderBy("doc_id").collect()]
+    assert found == [form.format(card) for form in kept for card in alone[:3]]
+    others = ["190.137.223.204", "31/12/1999", "212-555-0123", "123@example.com", "5500 0000 0000 0004"]
+    pairs = [(k, text) for k, text in enumerate([*others, *(f"{cards[1]} {o}" for o in others)])]
+    found = [r.text for r in pseudonymize(make_docs(pairs), "key").orderBy("doc_id").collect()]
+    assert not set(found) & set(others)
+    assert found[len(others):] == [f"{alone[1]} {o}" for o in found[: len(others)]]
