@@ -17,14 +17,23 @@ from encore.sources.tables import read_table
 
 ROUNDS = 6
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)"
 SOCIAL = r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])"
 DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-]|\.\d)"
-OTHERS = "|".join((EMAIL, PHONE, SOCIAL, DATE, ADDRESS))
 #: Card numbers as they are usually written: unbroken, by fours, 4-6-5, 4-6-4, 6-13 or 8-8.
 CARD = (r"\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -](?:\d{1,4}|\d{4}[ -]\d{1,3})|\d{4}[ -]\d{6}[ -]\d{4,5}"
         r"|\d{6}[ -]\d{13}|\d{8}[ -]\d{8}")
+#: Ten digits as in North America, where area and exchange begin with 2 to 9.
+BARE_PHONE = r"[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}"
+#: Ten digits in the same groups, known as a phone number by a country code or a bracketed area.
+TEN_DIGITS = r"(?:\+\d{1,3}[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-])|\(\d{3}\) ?)\d{3}[ .-]\d{4}"
+#: One more digit of a phone number, unless another form begins there.
+_DIGIT = rf"(?:[ ./-](?!{EMAIL}|{SOCIAL}|{DATE}|{ADDRESS}|{BARE_PHONE}(?![\w-])|(?:{CARD})(?![\w-]|[ -]\d{{4}})))?\d"
+PHONE = (rf"(?<![\w.-])(?:{BARE_PHONE}|{TEN_DIGITS}|\+\d{{1,3}}(?:{_DIGIT}){{6,12}}"
+         rf"|(?:\+\d{{1,3}}[ .-]?\(\d{{1,5}}\)|\(\d{{2,5}}\))(?:{_DIGIT}){{5,12}})(?![\w-])")
+#: Country codes have one to three digits; which ones go on is laid down by their first two.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d{1,2})"
+OTHERS = "|".join((EMAIL, PHONE, SOCIAL, DATE, ADDRESS))
 #: Any other grouping; only a number that stands alone is read so.
 LOOSE_CARD = r"\d(?:[ -]?\d){12,18}"
 #: Numbers side by side, up to one that begins another form. Which of them make up a card is for the check digit to say.
@@ -124,12 +133,14 @@ def _cards(m: Column, key: str) -> Column:
 
 
 def _phone(m: Column, key: str) -> Column:
-    """Country code and the first digits of area and exchange stay."""
-    area = F.regexp_extract(m, r"^(.*?[2-9])(\d\d)(\)? ?[ .-]?[2-9])(\d\d[ .-]\d{4})$", 2)
-    free = permuted_text(F.concat(area, F.substring(m, -7, 7)), key, "phone")
-    head = F.regexp_extract(m, r"^(.*?[2-9])\d\d\)? ?[ .-]?[2-9]\d\d[ .-]\d{4}$", 1)
-    middle = F.regexp_extract(m, r"\d\d(\)? ?[ .-]?[2-9])\d\d[ .-]\d{4}$", 1)
-    return F.concat(head, F.substring(free, 1, 2), middle, F.substring(free, 3, 7))
+    """Country code and first digit stay; of ten digits in groups also the first of the exchange."""
+    ten = r"^(.*?\d)(\d\d)(\)? ?[ .-]?\d)(\d\d[ .-]\d{4})$"
+    head, area, middle, rest = (F.regexp_extract(m, ten, k) for k in (1, 2, 3, 4))
+    free = permuted_text(F.concat(area, rest), key, "phone")
+    start = F.regexp_extract(m, rf"^(?:{COUNTRY})?[ .-]?\(?\d", 0)
+    other = F.concat(start, permuted_text(F.substring(m, F.length(start) + 1, F.length(m)), key, "phone"))
+    return (F.when(m.rlike(f"^(?:{BARE_PHONE}|{TEN_DIGITS})$"),
+                   F.concat(head, F.substring(free, 1, 2), middle, F.substring(free, 3, 7))).otherwise(other))
 
 
 def _address(m: Column, key: str) -> Column:
@@ -177,7 +188,7 @@ def _email(m: Column, key: str) -> Column:
 def pseudonymized(text: Column, key: str) -> Column:
     """``text`` with every validated personal value replaced; null stays null."""
     def new(m: Column) -> Column:
-        return (F.when(m.contains("@"), _email(m, key)).when(m.rlike(f"^(?:{PHONE})$"), _phone(m, key))
+        return (F.when(m.contains("@"), _email(m, key)).when(m.rlike(rf"^(?:[+(]|{BARE_PHONE}$)"), _phone(m, key))
                 .when(m.rlike(f"^(?:{SOCIAL})$"), _social(m, key)).when(m.rlike(f"^(?:{DATE})$"), _date(m, key))
                 .when(m.rlike(f"^(?:{ADDRESS})$"), _address(m, key)).otherwise(_cards(m, key)))
 

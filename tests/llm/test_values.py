@@ -76,3 +76,20 @@ def test_cards_beside_other_numbers(spark, make_docs):
     found = [r.text for r in pseudonymize(make_docs(pairs), "key").orderBy("doc_id").collect()]
     assert not set(found) & set(others)
     assert found[len(others):] == [f"{alone[1]} {o}" for o in found[: len(others)]]
+
+
+def test_phone_numbers_of_any_country(spark, make_docs):
+    phones = ["+1 (017) 555-7713", "+1 (132) 555-1352", "+49 30 1234567", "+4915112345678", "+44 (0)20 7946 0958", "+33 1 23 45 67 89",
+              "(030) 1234567", "(017) 555-7713", "212-555-0123"]
+    after = ["", " 190.137.223.204", " 4111 1111 1111 1111", " 31/12/1999", ", 7 times"]
+    kept = ["112-555-0123", "212-155-0123", "+12 345", "(12) items"]
+    docs = [(k, text) for k, text in enumerate([*(p + a for a in after for p in phones), *kept])]
+    found = [r.text for r in pseudonymize(make_docs(docs), "key").orderBy("doc_id").collect()]
+    assert found[-len(kept):] == kept
+    new = found[: len(phones)]
+    for old, changed in zip(phones, new):
+        assert changed != old and re.sub(r"\d", "0", changed) == re.sub(r"\d", "0", old)
+        assert changed[:3] == old[:3] or not old.startswith("+")
+    for k, text in enumerate(after):
+        ends = {t.removeprefix(p) for t, p in zip(found[k * len(phones):], new)}
+        assert len(ends) == 1 and (ends == {text}) == (text in ("", ", 7 times"))
