@@ -1,7 +1,6 @@
 """Conversations from messages that quote each other.
 
-Quoted lines begin with one ``>`` for each level. Passages quoted at the first
-level are matched, by a hash of their normalised words, with what earlier
+Quoted lines begin with one ``>`` for each level. Quoted passages are matched, by a hash of their normalised words, with what earlier
 messages say themselves; that gives each message the one it replies to.
 """
 
@@ -44,7 +43,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parsed = [passages(t) for t in batch.column("text").to_pylist()]
         own = ["\n\n".join(p for level, p in message if level == 0) for message in parsed]
-        plain = [[{"level": level, "text": " ".join(WORDS.findall(p.lower()))} for level, p in message if level < 2]
+        plain = [[{"level": level, "text": " ".join(WORDS.findall(p.lower()))} for level, p in message]
                  for message in parsed]
         yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(own), pa.array(plain, pa.list_(PASSAGE))],
                                          names=["key", "own", "passages"])
@@ -61,7 +60,7 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     a reply always follows what it answers.
 
     A quoted passage belongs to the first message of its scope that says it;
-    of several quoted messages the latest is the parent. A passage nobody said
+    of those quoted at the shallowest level that finds one the latest is the parent. A passage nobody said
     before, a null text and a null scope link nothing. Rows that repeat a
     message id in full stay, each with the same result; ids are longs.
     """
@@ -73,9 +72,10 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
             .select("scope", "sent", "message_id", "p.level", F.xxhash64("p.text").alias("passage")))
     first = (said.where("level = 0").groupBy("scope", "passage")
              .agg(F.min(F.struct("sent", "message_id")).alias("source")))
-    replies = said.where("level = 1").join(first, ["scope", "passage"])
-    parents = (replies.where("source.sent < sent").groupBy("message_id").agg(F.max("source").alias("source"))
-               .select("message_id", F.col("source.message_id").alias("parent_id")))
+    replies = said.where("level > 0").join(first, ["scope", "passage"])
+    parents = (replies.where("source.sent < sent").groupBy("message_id")
+               .agg(F.max(F.struct(-F.col("level"), "source")).alias("best"))
+               .select("message_id", F.col("best.source.message_id").alias("parent_id")))
     # every round doubles how far up each message has looked; those that have found their root rest
     above = parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth"))
     above = stored(above.withColumn("open", F.lit(True)), "replies")

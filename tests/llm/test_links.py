@@ -60,3 +60,16 @@ def test_a_long_chain_of_replies(spark):
     messages = [("l", k, k, "ann", f"> word {k - 1}\nword {k}") for k in range(1, 70)]
     found = reply_ordered(spark.createDataFrame(messages, "scope string, sent long, message_id long, role string, text string")).collect()
     assert [(r.message_id, r.conversation_id, r.depth) for r in found] == [(k, 1, k - 1) for k in range(1, 70)]
+
+
+MESSAGES = "scope string, sent long, message_id long, role string, text string"
+
+
+def parents(spark, messages):
+    return {r.message_id: r.parent_id for r in reply_ordered(spark.createDataFrame(messages, MESSAGES)).collect()}
+
+
+def test_deeper_quotes_keep_a_message_in_its_conversation(spark):
+    assert parents(spark, [("l", 1, 1, "ann", "Shall we meet?"), ("l", 2, 2, "bob", "> Shall we meet?\n"), ("l", 3, 3, "bob", None),
+                           ("l", 4, 4, "cy", "> > Shall we meet?\nAt noon."), ("l", 5, 5, "ann", "> > > Shall we meet?\n> At noon.\nFine.")]) == {
+        1: None, 2: 1, 3: None, 4: 1, 5: 4}
