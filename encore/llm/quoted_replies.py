@@ -1,23 +1,26 @@
 """Conversations from messages that quote each other.
 
-Quoted lines begin with one ``>`` for each level. Quoted passages are matched, by a hash of their normalised words, with what earlier
-messages say themselves; that gives each message the one it replies to.
+Quoted lines begin with one ``>`` for each level. Quoted passages are matched, by
+a hash of their normalised words, with what earlier messages say themselves; that
+gives each message the one it replies to. A passage counts once alone and once with
+what it answers, so that short answers that many give are told apart.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.storage import stored
 
 QUOTE = re.compile(r"^[ \t]*((?:>[ \t]?)+)")
 WORDS = re.compile(r"\w+")
-PASSAGE = pa.struct([("level", pa.int32()), ("text", pa.string())])
+PASSAGE = pa.struct([("level", pa.int32()), ("passage", pa.int64())])
 
 
 def passages(text: str | None) -> list[tuple[int, str]]:
@@ -38,15 +41,48 @@ def passages(text: str | None) -> list[tuple[int, str]]:
     return [(level, "\n".join(lines)) for level, lines in found]
 
 
+def _hashes(message: list[tuple[int, str]]) -> list[dict]:
+    """Hashes of the passages of a message, and of all it has at a level together with the next deeper one."""
+    levels: dict[int, list[str]] = {}
+    for level, passage in message:
+        if plain := " ".join(WORDS.findall(passage.lower())):
+            levels.setdefault(level, []).append(plain)
+    found = {(level, plain) for level, texts in levels.items() for plain in texts}
+    found |= {(level, "\n".join([*texts, ">", *levels[level + 1]])) for level, texts in levels.items() if level + 1 in levels}
+    return [{"level": level, "passage": int.from_bytes(blake2b(t.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)}
+            for level, t in sorted(found)]
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per message its own text, and the normalised passages by level."""
+    """Per message its own text, and the hashed passages by level."""
     for batch in batches:
         parsed = [passages(t) for t in batch.column("text").to_pylist()]
         own = ["\n\n".join(p for level, p in message if level == 0) for message in parsed]
-        plain = [[{"level": level, "text": " ".join(WORDS.findall(p.lower()))} for level, p in message]
-                 for message in parsed]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(own), pa.array(plain, pa.list_(PASSAGE))],
-                                         names=["key", "own", "passages"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("key"), pa.array(own, pa.string()), pa.array(map(_hashes, parsed), pa.list_(PASSAGE))],
+            names=["key", "own", "passages"])
+
+
+def _last_said(said: DataFrame) -> DataFrame:
+    """For each quoted passage the latest earlier message that says it (``source``), and how many do (``times``).
+
+    Passages are dealt out in order of time, so that one that very many say is
+    spread over many tasks; each part then learns what the parts before it said.
+    """
+    said = said.withColumn("own", F.col("level") == 0)  # at the same time, quotes come first and don't see what is said
+    parts = stored(said.repartitionByRange("scope", "passage", "sent", "own", "message_id")
+                   .withColumn("part", F.spark_partition_id()), "passages")
+    source = F.when(F.col("own"), F.struct("sent", "message_id"))
+    so_far = Window.partitionBy("scope", "passage", "part").orderBy("sent", "own").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("scope", "passage").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (parts.groupBy("scope", "passage", "part").agg(F.max(source).alias("last"), F.count(source).alias("n"))
+               .select("scope", "passage", "part", F.max("last").over(before).alias("last"), F.sum("n").over(before).alias("n"))
+               .where("last is not null"))
+    near = parts.select("*", F.max(source).over(so_far).alias("near"), F.count(source).over(so_far).alias("times")).where("not own")
+    # a passage reaches into another part only at a part's border, so there are few such rows
+    return near.join(F.broadcast(earlier), ["scope", "passage", "part"], "left").select(
+        "message_id", "level", F.coalesce("near", "last").alias("source"),
+        (F.col("times") + F.coalesce("n", F.lit(0))).alias("times")).where("source is not null")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
@@ -59,23 +95,21 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     (null for the first) and ``role``, ``text``, sorted in this order, so that
     a reply always follows what it answers.
 
-    A quoted passage belongs to the first message of its scope that says it;
-    of those quoted at the shallowest level that finds one the latest is the parent. A passage nobody said
-    before, a null text and a null scope link nothing. Rows that repeat a
+    A quoted passage belongs to the latest earlier message of its scope that
+    says it. The parent is looked for at the shallowest quote level that finds
+    one, by the passage that the fewest said before; of several such messages
+    the latest is the parent. A passage nobody said before, a null text, a null
+    scope and a null ``sent`` link nothing. Rows that repeat a
     message id in full stay, each with the same result; ids are longs.
     """
     key = F.struct("scope", "sent", "message_id", "role")
     parsed = stored(messages.select(key.alias("key"), "text").mapInArrow(
         _parse, f"key {messages.select(key.alias('key')).schema['key'].dataType.simpleString()}, own string, "
-                "passages array<struct<level:int,text:string>>").select("key.*", "own", "passages"), "messages")
-    said = (parsed.select("scope", "sent", "message_id", F.explode("passages").alias("p")).where("p.text <> ''")
-            .select("scope", "sent", "message_id", "p.level", F.xxhash64("p.text").alias("passage")))
-    first = (said.where("level = 0").groupBy("scope", "passage")
-             .agg(F.min(F.struct("sent", "message_id")).alias("source")))
-    replies = said.where("level > 0").join(first, ["scope", "passage"])
-    parents = (replies.where("source.sent < sent").groupBy("message_id")
-               .agg(F.max(F.struct(-F.col("level"), "source")).alias("best"))
-               .select("message_id", F.col("best.source.message_id").alias("parent_id")))
+                "passages array<struct<level:int,passage:long>>").select("key.*", "own", "passages"), "messages")
+    said = (parsed.where("scope is not null and sent is not null")
+            .select("scope", "sent", "message_id", F.inline("passages")))
+    best = F.max(F.struct(-F.col("level"), -F.col("times"), "source")).alias("best")
+    parents = _last_said(said).groupBy("message_id").agg(best).select("message_id", F.col("best.source.message_id").alias("parent_id"))
     # every round doubles how far up each message has looked; those that have found their root rest
     above = parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth"))
     above = stored(above.withColumn("open", F.lit(True)), "replies")

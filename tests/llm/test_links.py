@@ -73,3 +73,15 @@ def test_deeper_quotes_keep_a_message_in_its_conversation(spark):
     assert parents(spark, [("l", 1, 1, "ann", "Shall we meet?"), ("l", 2, 2, "bob", "> Shall we meet?\n"), ("l", 3, 3, "bob", None),
                            ("l", 4, 4, "cy", "> > Shall we meet?\nAt noon."), ("l", 5, 5, "ann", "> > > Shall we meet?\n> At noon.\nFine.")]) == {
         1: None, 2: 1, 3: None, 4: 1, 5: 4}
+
+
+def test_short_answers_belong_to_the_latest_that_fits(spark):
+    rows = [("l", 1, 1, "ann", "Lunch?"), ("l", 2, 2, "bob", "> Lunch?\nYes."), ("l", 3, 3, "cy", "A walk?"), ("l", 4, 4, "dee", "> A walk?\nYes."),
+            ("l", 5, 5, "cy", "> Yes.\nGood."), ("l", 6, 6, "ann", "> > Lunch?\n> Yes.\nAt one."), ("l", 7, 7, "eve", "Tea is ready.\n\nThanks."),
+            ("l", 8, 8, "cy", "Thanks."), ("l", 9, 9, "bob", "> Tea is ready.\n>\n> Thanks.\nComing.")]
+    assert parents(spark, rows) == {1: None, 2: 1, 3: None, 4: 3, 5: 4, 6: 2, 7: None, 8: None, 9: 7}
+
+
+def test_a_passage_that_very_many_say(spark):
+    rows = [("l", k, k, "ann", "> Yes.\nYes." if k % 2 else "Yes.") for k in range(600)]
+    assert parents(spark, rows) == {k: k - 1 if k % 2 else None for k in range(600)}
