@@ -162,7 +162,7 @@ def _shards(batches: Iterator[pa.RecordBatch], words, pairs, cuts: list[tuple])
         borders = [0, *(bisect_right(shard, (c,)) for c in cuts), len(shard)]
         for k, (a, b) in enumerate(zip(borders, borders[1:])):
             if a < b:
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *automata.to_columns([automata.built(shard[a:b])])],
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int64()), *automata.to_columns([automata.built(shard[a:b])])],
                                                  names=["range", "ends", "n_arcs", "word", "next", "weight"])
 
 
@@ -236,7 +236,7 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted({seen[len(seen) * k // ranges] for k in range(1, ranges)}) if seen else []
 
-    columns = f"range int, {automata.COLUMNS}"
+    columns = f"range long, {automata.COLUMNS}"
     shards = texts.mapInArrow(lambda b: _shards(b, words, pairs, cuts), columns)
     whole = stored(shards.groupBy("range").applyInArrow(lambda t: _united(least, t), columns), "count-transducers")
     parts = stored(whole.mapInArrow(lambda b: _parts(b, cuts), "lang string, phrase string, a long, size long, cut long, "

@@ -42,8 +42,10 @@ def test_phrases_match_a_plain_count(spark, monkeypatch):
     texts += [texts[0], texts[0], (None, "en"), ("", None), (" \t\n", "fr"), ("New YORK new york " * 3000, "en"), ("x" * 50_000, "en")]
     rows = [(k, t, lang, "clash", 1, 2, 3) for k, (t, lang) in enumerate(texts)]
     for top in (2000, 3):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", top != 3)  # phrases and parts meet in many partitions too
         found = phrases.collocations(spark.createDataFrame(rows, SCHEMA).repartition(5), least=4, top=top)
         assert sorted(map(tuple, found.collect())) == counted(texts, 4, top)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_no_rows_give_no_phrases(spark):
