@@ -4,8 +4,8 @@ Texts are counted in shards. Every shard holds its word sequences in a count
 transducer for each range of beginnings; the transducers of a range are united
 and their counts summed, and the parts of every phrase are looked up in the
 transducers of their own ranges. Two quick counts of hashes come first: they
-show which words and pairs are frequent, so that sequences with a rare part,
-by far the most, are never spelled out.
+show which pairs of words may be frequent, so that sequences with a rare part
+and words outside any phrase, by far the most, are never spelled out.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ INSIDE[[9, 32]] = False
 #: Size of the filters of frequent hashes. It is fixed; a fuller filter only spares less.
 FILTER_BITS = 1 << 25
 #: Hashes a worker holds before it sums them up.
-PENDING = 1 << 22
+PENDING = 1 << 21
 #: Sequences a worker holds before it writes them as transducers.
 SHARD = 1 << 19
 #: Words of the sample that shows where to cut the ranges. It decides on their sizes, not on any count.
@@ -80,8 +80,17 @@ def _grams(piece: np.ndarray, hashes: np.ndarray, salts: np.ndarray, n: int) ->
     return mix(runs(hashes, n) ^ salts[:last]), piece[:last] == piece[n - 1:]
 
 
-def _has(known: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    return (known[(grams >> np.uint64(6)) % np.uint64(len(known))] >> (grams & np.uint64(63))) & np.uint64(1) == 1
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Hash of each word and the next: the upper half of the first, then that of the second.
+
+    Different pairs may share a hash. Hashes only show what may be frequent.
+    """
+    return words[:-1] >> np.uint64(32) << np.uint64(32) | words[1:] >> np.uint64(32)
+
+
+def _has(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    spread = hashes ^ hashes >> np.uint64(29)
+    return (known[(spread >> np.uint64(6)) % np.uint64(len(known))] >> (spread & np.uint64(63))) & np.uint64(1) == 1
 
 
 def _hash_counts(batches: Iterator[pa.RecordBatch], words=None) -> Iterator[pa.RecordBatch]:
@@ -99,14 +108,14 @@ def _hash_counts(batches: Iterator[pa.RecordBatch], words=None) -> Iterator[pa.R
     for batch in batches:
         langs = batch.column("lang").to_pylist()
         for _, _, _, piece, hashes, row, salts in _words(batch):
-            grams, whole = _grams(piece, hashes, salts, 1 if words is None else 2)
+            grams = _grams(piece, hashes, salts, 1)[0]
             if words is None:
                 for k, n in zip(*np.unique(row, return_counts=True)):
                     totals[langs[k]] = totals.get(langs[k], 0) + int(n)
             else:
-                frequent = _has(words.value, _grams(piece, hashes, salts, 1)[0])
-                whole &= frequent[:len(whole)] & frequent[1:len(whole) + 1]
-            pending.append(grams[whole])
+                frequent = _has(words.value, grams >> np.uint64(32))
+                grams = _pairs(grams)[frequent[:-1] & frequent[1:] & (piece[:-1] == piece[1:])]
+            pending.append(grams)
             size += len(pending[-1])
             if size > PENDING:
                 yield summed()
@@ -119,36 +128,47 @@ def _hash_counts(batches: Iterator[pa.RecordBatch], words=None) -> Iterator[pa.R
 
 def _sequences(batches: Iterator[pa.RecordBatch], words, pairs) -> Iterator[list[automata.Entry]]:
     """Sequences of frequent words and pairs with their counts, the language first; sorted, one list for each shard."""
-    counts: dict[int, int] = {}
     spelled: dict[int, tuple[str, ...]] = {}
+    known, found, times, waiting = np.zeros(0, np.uint64), [], [], 0
+
+    def summed() -> tuple[np.ndarray, np.ndarray]:
+        grams, place = np.unique(np.concatenate(found), return_inverse=True)
+        return grams, np.bincount(place, np.concatenate(times)).astype(np.int64)
+
+    def shard() -> list[automata.Entry]:
+        return sorted((spelled[g], n) for g, n in zip(*(a.tolist() for a in summed())))
+
     for batch in batches:
         langs = batch.column("lang").to_pylist()
         for data, starts, ends, piece, hashes, row, salts in _words(batch):
-            pair = None
-            for n in range(1, LONGEST + 1):
-                grams, whole = _grams(piece, hashes, salts, n)
-                if n == 1:
-                    whole &= _has(words.value, grams)
-                elif n == 2:
-                    whole &= _has(pairs.value, grams)
-                    pair = whole
-                else:
-                    for k in range(n - 1):
-                        whole &= pair[k: k + len(whole)]
-                places = np.flatnonzero(whole)
-                found, first, times = np.unique(grams[places], return_index=True, return_counts=True)
-                for gram, p, t in zip(found.tolist(), places[first].tolist(), times.tolist()):
-                    if gram in counts:
-                        counts[gram] += t
-                    else:
-                        counts[gram] = t
-                        spelled[gram] = (langs[row[p]], *(
-                            data[starts[k]:ends[k]].tobytes().translate(_ASCII_LOWER).decode() for k in range(p, p + n)))
-            if len(counts) > SHARD:
-                yield sorted((spelled[g], n) for g, n in counts.items())
-                counts, spelled = {}, {}
-    if counts:
-        yield sorted((spelled[g], n) for g, n in counts.items())
+            single = _grams(piece, hashes, salts, 1)[0]
+            pair = _has(pairs.value, _pairs(single)) & (piece[:-1] == piece[1:])
+            places = [np.flatnonzero(_has(words.value, single >> np.uint64(32)))]
+            grams, whole = [single[places[0]]], pair
+            for n in range(2, LONGEST + 1):
+                if n > 2:
+                    whole = whole[:-1] & pair[n - 2:]
+                places.append(np.flatnonzero(whole))
+                grams.append(_grams(piece, hashes, salts, n)[0][places[-1]])
+            seen, first, n_seen = np.unique(np.concatenate(grams), return_index=True, return_counts=True)
+            length = np.repeat(np.arange(1, LONGEST + 1), [len(p) for p in places])[first]
+            fresh = np.flatnonzero(~np.isin(seen, known, assume_unique=True))
+            for gram, p, n in zip(seen[fresh].tolist(), np.concatenate(places)[first[fresh]].tolist(), length[fresh].tolist()):
+                spelled[gram] = (langs[row[p]], *(
+                    data[starts[k]:ends[k]].tobytes().translate(_ASCII_LOWER).decode() for k in range(p, p + n)))
+            if len(fresh):
+                known = np.sort(np.concatenate([known, seen[fresh]]))
+            found.append(seen)
+            times.append(n_seen)
+            waiting += len(seen)
+            if len(spelled) > SHARD:
+                yield shard()
+                spelled, known, found, times, waiting = {}, known[:0], [], [], 0
+            elif waiting > PENDING:
+                found, times = ([a] for a in summed())
+                waiting = 0
+    if spelled:
+        yield shard()
 
 
 def _sampled(batches: Iterator[pa.RecordBatch], words, pairs) -> Iterator[pa.RecordBatch]:
@@ -197,15 +217,14 @@ def _looked_up(transducers: pa.Table, parts: pa.Table) -> pa.Table:
     return parts.drop_columns(["range", "task"]).append_column("f", pa.array(found, pa.int64()))
 
 
-def _filter(counts: DataFrame, least: int):
-    """A broadcast filter of the hashes seen at least so often."""
-    slot = F.pmod(F.shiftrightunsigned("gram", 6), F.lit(FILTER_BITS // 64))
-    bit = F.expr("shiftleft(1L, cast(gram & 63 AS int))")
-    filled = (counts.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-              .groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow())
+def _filter(hashes: DataFrame):
+    """A broadcast filter of ``hashes(h)``."""
+    spread = hashes.select(F.expr("h ^ shiftrightunsigned(h, 29)").alias("s"))
+    slot = F.pmod(F.shiftrightunsigned("s", 6), F.lit(FILTER_BITS // 64))
+    filled = (spread.groupBy(slot.alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, cast(s & 63 AS int))")).alias("bits")).toArrow())
     known = np.zeros(FILTER_BITS // 64, np.uint64)
     known[filled["slot"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return counts.sparkSession.sparkContext.broadcast(known)
+    return hashes.sparkSession.sparkContext.broadcast(known)
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
@@ -226,8 +245,11 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     counts = stored(texts.mapInArrow(_hash_counts, "gram long, lang string, n long")
                     .groupBy("gram", "lang").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("gram").isNull()), "word-counts")
     totals = counts.where("gram IS NULL").select("lang", "n")
-    words = _filter(counts, least)
-    pairs = _filter(texts.mapInArrow(lambda b: _hash_counts(b, words), "gram long, lang string, n long"), least)
+    frequent = _filter(counts.where("gram IS NOT NULL").select(F.shiftrightunsigned("gram", 32).alias("h")))
+    together = stored(texts.mapInArrow(lambda b: _hash_counts(b, frequent), "gram long, lang string, n long").where("gram IS NOT NULL")
+                      .groupBy(F.col("gram").alias("h")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("h"), "pairs")
+    pairs = _filter(together)
+    words = _filter(together.select(F.explode(F.array(F.shiftrightunsigned("h", 32), F.expr("h & 4294967295"))).alias("h")))
 
     n_words = totals.agg(F.sum("n")).first()[0] or 0
     sample = texts.sample(min(1.0, SAMPLE_WORDS / max(n_words, 1)), seed=1).mapInArrow(
