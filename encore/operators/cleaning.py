@@ -110,9 +110,15 @@ def clean_plays(raw: DataFrame) -> DataFrame:
     return dedup_plays(type_plays(raw)).select(*CLEAN_PLAY_COLUMNS)
 
 
+def join_by_key(rows: DataFrame, known: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Keep the rows whose key ``known`` holds (``left_semi``) or lacks (``left_anti``); a null matches a null."""
+    held = known.select(*(F.col(k).alias(f"_known_{k}") for k in keys))
+    return rows.join(held, on=[F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys], how=how)
+
+
 def new_plays(candidates: DataFrame, history: DataFrame, keys: Sequence[str] = PLAY_KEY) -> DataFrame:
-    """Candidate plays whose key the history does not hold."""
-    return candidates.join(history.select(*keys), on=list(keys), how="left_anti")
+    """Candidate plays whose key the history does not hold; a null listener is one listener."""
+    return join_by_key(candidates, history, keys, "left_anti")
 
 
 def merge_plays(history: DataFrame, candidates: DataFrame, keys: Sequence[str] = PLAY_KEY) -> DataFrame:

@@ -117,12 +117,12 @@ def merge_into_table(spark: SparkSession, candidates: DataFrame, clean_path: str
     if not path_exists(spark, f"{clean_path}/_SUCCESS"):
         start = _with_month(initial if initial is not None else spark.createDataFrame([], CLEAN_PLAY_SCHEMA))
         if path_exists(spark, clean_path):  # a creation was stopped: add the rest
-            start = start.join(table.parquet(clean_path).select(*PLAY_KEY), on=PLAY_KEY, how="left_anti")
+            start = cleaning.new_plays(start, table.parquet(clean_path))
         start.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(clean_path)
     fresh = _with_month(candidates)
     months = [r[0] for r in fresh.select(MONTH).distinct().collect()]
     existing = table.parquet(clean_path).where(F.col(MONTH).isin(months))
-    added = fresh.join(existing.select(MONTH, *PLAY_KEY), on=[MONTH, *PLAY_KEY], how="left_anti")
+    added = cleaning.new_plays(fresh, existing, [MONTH, *PLAY_KEY])
     added.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(clean_path)
     return table.parquet(clean_path).select(*CLEAN_PLAY_COLUMNS)
 

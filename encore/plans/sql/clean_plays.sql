@@ -42,7 +42,7 @@ WITH typed AS (
   SELECT * FROM history
   UNION ALL
   SELECT c.* FROM cleaned c
-  WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.listener_id = c.listener_id AND h.played_at = c.played_at)
+  WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.listener_id IS NOT DISTINCT FROM c.listener_id AND h.played_at = c.played_at)
 ), landed AS (
   SELECT TRY_CAST(json_extract_string(j, '$.listener_id') AS BIGINT) AS listener_id,
          json_extract_string(j, '$.track_id') AS track_id, json_extract_string(j, '$.name') AS name,
@@ -87,7 +87,7 @@ WITH typed AS (
          artist_id, album_id, release_date, total_tracks, played_date, played_hour, collection_timestamp
   FROM landed_ranked l
   WHERE rn = 1
-    AND NOT EXISTS (SELECT 1 FROM clean_plays c WHERE c.listener_id = l.listener_id AND c.played_at = l.played_at)
+    AND NOT EXISTS (SELECT 1 FROM clean_plays c WHERE c.listener_id IS NOT DISTINCT FROM l.listener_id AND c.played_at = l.played_at)
 ), responses AS (
   SELECT DISTINCT listener_id, collection_timestamp, body FROM poll_responses
 ), parsed_responses AS (

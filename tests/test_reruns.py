@@ -73,3 +73,9 @@ def test_a_table_can_change_its_format_and_columns(spark, scratch):
         point_table(spark, "reruns", "t", f"{scratch}/numbers")
         assert spark.table("reruns.t").columns == ["id"] and spark.table("reruns.t").count() == 3
     spark.sql("DROP TABLE reruns.t")
+
+
+def test_merges_with_a_null_listener_add_nothing_twice(spark, scratch):
+    """A landed line may lack its listener; such plays are kept once, like all others."""
+    plays = clean_df(spark, [{"listener_id": None, "played_at": "2025-12-02 10:00:00"}, {"listener_id": 1, "played_at": "2025-12-02 10:00:00"}])
+    assert [merge_into_table(spark, plays, f"{scratch}/clean").count() for _ in range(3)] == [2, 2, 2]
