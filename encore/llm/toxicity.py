@@ -1,15 +1,14 @@
 """Toxic texts by a weighted grammar of clauses.
 
-Small finite-state transducers follow the words of a clause: who is addressed,
-whether something is negated, whether it is reported speech, whether someone
-announces harm. Composed into one automaton they give each insult and threat
-the context it stands in. Weights of insulting words and stems, and of the
-contexts, are learned from labelled texts.
+Five small finite-state transducers follow the words of a clause: whom it
+speaks to or of, whether it insults, whether it announces harm, whether that is
+negated, and whether it is reported speech. Composed into one automaton, they
+weigh a clause once it is complete. Insulting words, and stems that insult in
+many forms, are learned from labelled texts.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -26,62 +25,86 @@ from encore.sources.tables import read_table
 
 #: Labelled texts that a model is fitted on; the choice depends on nothing but their ids.
 TRAINING_TEXTS = 16_000
-#: A learned word or stem stands in at least so many toxic training texts, and in such a share of them.
+#: A learned word stands in at least so many toxic training texts, and in such a share of them.
 LEAST_TEXTS, LEAST_SHARE = 5, 0.02
 #: It is so much likelier in toxic texts than in others (natural logarithm).
 LEAST_WEIGHT = 2.5
-LEXICON_SIZE = 20_000
+#: Stems are learned only where so many different words with the stem are likelier in toxic texts by
+#: ``STEM_WEIGHT`` themselves, so that one insult doesn't condemn all words that begin like it.
+ENDINGS, STEM_WEIGHT = 10, 1.5
 STEMS = (4, 5, 6)
 
-OTHER, TARGET, NEGATION, REPORT, INTENT, HARM, INSULT, END = range(8)
+OTHER, SUBJECT, OBJECT, NEGATION, REPORT, INTENT, HARM, INSULT, END = range(9)
+#: The words of English, Spanish, German and French that give a clause its sense.
 WORD_KINDS = {
-    TARGET: "you your yours yourself u ur he she they them him her his their these those",
-    NEGATION: "not no never none nobody neither nor without isn't aren't wasn't don't doesn't didn't won't can't",
-    REPORT: "said says saying told called calls wrote writes claimed quoted according allegedly reportedly",
-    INTENT: "will gonna shall i'll we'll must should going",
-    HARM: "kill hurt beat destroy murder stab shoot burn hang rape attack punish",
+    SUBJECT: "he she they his their these those él ella ellos ellas esos sie seine il elle ils elles ces",
+    OBJECT: "you your yours yourself u ur him her them you're tú te ti tu usted ustedes eres du dich dir dein deine ihr euch ihn ihm bist "
+            "toi tes vous votre vos lui leur",
+    NEGATION: "not no never none nobody neither nor without isn't aren't wasn't don't doesn't didn't won't can't "
+              "nunca jamás ni sin tampoco nicht kein keine keinen nie niemals ohne ne pas jamais sans aucun",
+    REPORT: "said says saying told called calls wrote writes claimed quoted according allegedly reportedly "
+            "dijo dice dijeron llamó escribió según sagte sagt nannte schrieb behauptete laut dit disait appelé écrit selon",
+    INTENT: "will gonna shall i'll we'll must should going voy vamos debería werde werden sollte vais allons devrais",
+    HARM: "kill hurt beat destroy murder stab shoot burn hang rape attack punish matar golpear destruir quemar apuñalar matarte "
+          "töten umbringen schlagen verbrennen erschießen vernichten tuer frapper brûler détruire poignarder",
 }
 TOKENS = re.compile(r"[^\W\d_]+(?:'[a-z]+)?|[.!?;\n]")
 
-#: Each transducer's next state by its state and the kind of the word. All fall back to 0 at a clause's end.
+
+def _threat(state: int, kind: int) -> int:
+    """Harm is announced (5) within four words after an intention, unless a negation comes between."""
+    if state == 5 or kind == HARM and state:
+        return 5
+    return 4 if kind == INTENT else 0 if kind == NEGATION else max(state - 1, 0)
+
+
+#: Each transducer's next state by its state and the kind of the word. All begin anew with a clause.
 TRANSDUCERS = (
-    lambda s, kind: 1 if kind == TARGET else s,  # someone is addressed or spoken of
-    lambda s, kind: 3 if kind == NEGATION else max(s - 1, 0),  # a negation reaches three words
-    lambda s, kind: 1 if kind == REPORT else s,  # the clause reports someone's words
-    lambda s, kind: 4 if kind == INTENT else max(s - 1, 0),  # an announcement reaches four words
+    lambda s, kind: max(s, {SUBJECT: 1, OBJECT: 2}.get(kind, 0)),  # target: spoken of, spoken to
+    lambda s, kind: 3 if kind == NEGATION else max(s - 1, 0),  # negation: reaches three words
+    lambda s, kind: 1 if kind == REPORT else s,  # report
+    _threat,
+    lambda s, kind: 1 if kind == INSULT else s,  # insult
 )
+#: A clause counts for more if it has a target, and for less if it is reported; so does a negated insult.
+TARGETED, REPORTED, NEGATED = 1.5, 0.4, 0.2
+#: What announced harm to someone counts for, before that; a learned insult has its weight.
+THREAT = 10.0
 
 
-def _composed() -> tuple[list[list[int]], list[int]]:
-    """The automaton of all transducers at once: next states by kind, and each state's context."""
+def _composed() -> tuple[list[list[int]], list[tuple[int, ...]]]:
+    """The automaton of all transducers at once: next states by kind, and each state's parts."""
     states, table = {(0,) * len(TRANSDUCERS): 0}, []
     order = list(states)
     for state in order:
         row = []
-        for kind in range(END + 1):
-            new = (0,) * len(state) if kind == END else tuple(t(s, kind) for t, s in zip(TRANSDUCERS, state))
+        for kind in range(END):
+            new = tuple(t(s, kind) for t, s in zip(TRANSDUCERS, state))
             if new not in states:
                 states[new] = len(states)
                 order.append(new)
             row.append(states[new])
         table.append(row)
-    return table, [sum((s > 0) << k for k, s in enumerate(state)) for state in order]
+    return table, order
 
 
-NEXT, CONTEXT = _composed()
-#: Insults in each of 8 contexts (addressed, negated, reported), then announced harm in them.
-FEATURES = 16
-#: Before learning, negated and reported clauses count for less, addressed ones for more.
-PRIOR = np.array([(1.0 + 0.3 * bool(c & 1)) * (0.6 if c & 2 else 1) * (0.6 if c & 4 else 1) for c in range(8)] * 2)
+NEXT, PARTS = _composed()
+#: Whether an insult counts as negated in a state, what a complete clause's insults count for, and its threat.
+IN_NEGATION = [negation > 0 for _, negation, _, _, _ in PARTS]
+FACTOR = [(TARGETED if target else 1.0) * (REPORTED if report else 1.0) for target, _, report, _, _ in PARTS]
+THREATENS = [THREAT * (threat == 5 and target == 2) for target, _, _, threat, _ in PARTS]
+#: Steepness and offset of the probability before learning; labelled texts move them as far as they say.
+PRIOR = np.array([3.0, -4.5])
+PRIOR_WEIGHT = 20.0
 
 
 @dataclass
 class Grammar:
-    """Learned word weights (stems end in ``*``) and context weights."""
+    """Learned weights of insults (stems end in ``*``), and how a text's clauses become a probability."""
 
     lexicon: dict[str, float]
-    weights: np.ndarray | None = None
-    bias: float = -3.0
+    slope: float = float(PRIOR[0])
+    bias: float = float(PRIOR[1])
 
     def __post_init__(self) -> None:
         self._kinds = {w: kind for kind, words in WORD_KINDS.items() for w in words.split()}
@@ -89,48 +112,48 @@ class Grammar:
         self._seen: dict[str, tuple[int, float]] = {}
 
     def _look_up(self, word: str) -> tuple[int, float]:
-        weight = max([self.lexicon.get(word, 0.0), *(self.lexicon.get(word[:k] + "*", 0.0) for k in STEMS)])
+        """The word's kind and its weight as an insult; a word with a kind of its own keeps it."""
+        weight = max([self.lexicon.get(word, 0.0), *(self.lexicon.get(word[:k] + "*", 0.0) for k in STEMS if len(word) >= k)])
         if len(self._seen) > 1_000_000:
             self._seen.clear()
-        kind = INSULT if weight > 0 else self._kinds.get(word, OTHER)
-        self._seen[word] = kind, weight
-        return kind, weight
+        self._seen[word] = found = self._kinds.get(word, INSULT if weight > 0 else OTHER), weight
+        return found
 
-    def features(self, text: str | None) -> np.ndarray:
-        """Summed weights of a text's insults and threats by context."""
-        out = np.zeros(FEATURES)
+    def weight(self, text: str | None) -> float:
+        """The summed weights of a text's complete clauses."""
         seen = self._seen
         tokens = [seen.get(w) or self._look_up(w) for w in TOKENS.findall((text or "").lower())]
-        if not any(kind == INSULT or kind == HARM for kind, _ in tokens):
-            return out
-        for _, clause in itertools.groupby(tokens, lambda t: t[0] == END):
-            state = 0
-            for kind, weight in clause:
-                state = NEXT[state][kind]
-                context = CONTEXT[state]
-                if kind == INSULT:
-                    out[context & 7] += weight
-                elif kind == HARM and context & 8:
-                    out[8 + (context & 7)] += LEAST_WEIGHT
-        return out
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """Probability of being toxic by rows of features."""
-        return 1 / (1 + np.exp(-np.clip(np.log1p(features) @ self.weights + self.bias, -30, 30)))
-
-    def fit(self, features: np.ndarray, toxic: np.ndarray) -> None:
-        """Logistic regression by Newton's method, drawn to the prior weights."""
-        x = np.column_stack([np.log1p(features), np.ones(len(features))])
-        prior = np.append(PRIOR, -3.0)
-        w = prior.copy()
-        for _ in range(30):
+        if not any(weight or kind == HARM for kind, weight in tokens):
+            return 0.0
+        total = state = 0
+        insults = 0.0
+        for kind, weight in [*tokens, (END, 0.0)]:
+            if kind == END:
+                if insults or THREATENS[state]:
+                    total += (insults + THREATENS[state]) * FACTOR[state]
+                state, insults = 0, 0.0
+                continue
+            state = NEXT[state][kind]
+            if weight:
+                insults += weight * NEGATED if IN_NEGATION[state] else weight
+        return total
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Probability of being toxic by the weights of texts."""
+        return 1 / (1 + np.exp(-np.clip(np.log1p(weights) * self.slope + self.bias, -30, 30)))
+
+    def fit(self, weights: np.ndarray, toxic: np.ndarray) -> None:
+        """Logistic regression by Newton's method, drawn to the prior; more weight never lowers a score."""
+        x = np.column_stack([np.log1p(weights), np.ones(len(weights))])
+        w = PRIOR.copy()
+        for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            slope = x.T @ (p - toxic) + (w - prior)
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope)
-            w -= step
+            slope = x.T @ (p - toxic) + PRIOR_WEIGHT * (w - PRIOR)
+            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + PRIOR_WEIGHT * np.eye(2), slope)
+            w -= np.clip(step, -1, 1)
             if abs(step).max() < 1e-6:
                 break
-        self.weights, self.bias = w[:-1], float(w[-1])
+        self.slope, self.bias = max(float(w[0]), 0.1), float(w[1])
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,18 +186,23 @@ def learn(docs: DataFrame, labels: DataFrame) -> Grammar:
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"))
     weight = F.log((F.col("bad") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (sizes.get(0, 0) + 1))
-    lexicon = (terms.where(F.col("bad") >= max(LEAST_TEXTS, LEAST_SHARE * sizes.get(1, 0))).select("term", weight.alias("weight"))
-               .where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "term").limit(LEXICON_SIZE).collect())
+    terms = stored(terms.where("bad > 0").select("term", "bad", weight.alias("weight")).where(F.col("weight") >= STEM_WEIGHT), "toxic-terms")
+    stem = F.col("term").endswith("*")
+    forms = (terms.where(~stem).select(F.explode(F.array(*(F.when(F.length("term") >= k, F.substring("term", 1, k)) for k in STEMS))).alias("stem"))
+             .groupBy(F.concat("stem", F.lit("*")).alias("term")).agg(F.count("*").alias("forms")))
+    # few terms stand in so large a share of a bounded number of texts
+    frequent = terms.where(F.col("bad") >= max(LEAST_TEXTS, LEAST_SHARE * sizes.get(1, 0)))
+    lexicon = (frequent.join(forms.where(F.col("forms") >= ENDINGS), "term", "left")
+               .where(F.when(stem, F.col("forms").isNotNull()).otherwise(F.col("weight") >= LEAST_WEIGHT)).collect())
     grammar = Grammar({r["term"]: r["weight"] for r in lexicon})
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [grammar.features(t).tolist() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.float64()))],
-                                             names=["toxic", "features"])
+            found = [grammar.weight(t) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.float64())], names=["toxic", "weight"])
 
-    rows = texts.mapInArrow(features, "toxic int, features array<double>").collect()
-    grammar.fit(np.array([r["features"] for r in rows]).reshape(-1, FEATURES), np.array([r["toxic"] for r in rows]))
+    rows = texts.mapInArrow(weights, "toxic int, weight double").collect()
+    grammar.fit(np.array([r["weight"] for r in rows]), np.array([r["toxic"] for r in rows]))
     return grammar
 
 
@@ -182,7 +210,7 @@ def toxicity(text: Column, grammar: Grammar) -> Column:
     """The probability, from 0 to 1, that a text is toxic; a null text is an empty one."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(grammar.scores(np.array([grammar.features(t) for t in texts]).reshape(-1, FEATURES)))
+        return pd.Series(grammar.scores(np.array([grammar.weight(t) for t in texts], float)))
 
     return score(text)
 

@@ -60,18 +60,36 @@ def test_grammar_learns_insults_and_scores_held_out_texts(spark, make_docs):
              for k in range(240)]
     labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(160)] + [(None, 1), (5, None)], "doc_id long, toxic int")
     grammar = toxicity.learn(make_docs(texts + [(None, "x"), (300, None)]), labels)
-    scores = grammar.scores(np.array([grammar.features(t) for _, t in texts[160:]]))
+    scores = grammar.scores(np.array([grammar.weight(t) for _, t in texts[160:]]))
     assert ((scores >= 0.5) == [k % 3 == 0 for k, _ in texts[160:]]).all()
     scored = make_docs([(1, None), (2, "")]).select(toxicity.toxicity("text", grammar).alias("p")).collect()
     assert all(0 <= r.p < 0.5 for r in scored)
 
 
-def test_clause_context():
-    grammar = toxicity.Grammar({"blorp": 3.0})
-    addressed, negated, reported = (1 << k for k in range(3))
-    for text, context in (("what a blorp", 0), ("you are a blorp", addressed), ("this is no blorp", negated),
-                          ("he said blorp", addressed | reported), ("you there. a blorp", 0), ("I will hurt you", 8)):
-        assert np.flatnonzero(grammar.features(text)).tolist() == [context], text
+def test_clauses_are_weighed_whole():
+    """A target makes a clause worse, a negation or a report better; threats need an intention, harm and someone."""
+    grammar = toxicity.Grammar({"blorp": 6.0, "harm": 1.0})
+
+    def scores(*texts):
+        return grammar.scores(np.array([grammar.weight(t) for t in texts])).tolist()
+
+    none, negated, reported, alone, addressed, threat = scores(
+        "They read the path.", "You are not a blorp", "he said you are a blorp", "a blorp", "you are a blorp", "I will kill you")
+    assert none < 0.05 < negated < reported < alone < addressed and alone < threat
+    assert scores("", None, "I will not hurt you", "I will beat the eggs", "you hurt", "will. hurt you", "blorpy") == [none] * 7
+    assert scores("you there. a blorp") == [alone] and scores("he wrote this. a blorp") == [alone]
+    assert scores("Ich werde dich töten", "Te voy a matar", "je vais te frapper, toi") == [threat] * 3
+    assert toxicity.Grammar({"kill": 5.0}).weight("I will kill you") > grammar.weight("I will kill you")
+
+
+def test_an_insult_does_not_condemn_words_that_begin_like_it(spark, make_docs):
+    """A stem is learned only from many insulting forms."""
+    rng, common = random.Random(8), words(31, 120)
+    forms = ["zork" + e for e in words(32, 30)]
+    texts = [(k, " ".join(rng.choices(common, k=30) + ([*rng.choices(forms, k=2), "patrotic"] if k % 3 == 0 else []))) for k in range(300)]
+    grammar = toxicity.learn(make_docs(texts), spark.createDataFrame([(k, int(k % 3 == 0)) for k, _ in texts], "doc_id long, toxic int"))
+    assert grammar.weight("patrotic") > 0 and grammar.weight("zorkunseen") > 0
+    assert grammar.weight("the patrol patted a zor") == 0
 
 
 def test_learning_without_labels(spark, make_docs):
