@@ -38,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data."""
-    return pseudonyms.pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", "corpus")).withColumn(
+    return pseudonyms.pseudonymize(docs, pseudonyms.secret_key()).withColumn(
         "n_chars", F.coalesce(F.length("text").cast("long"), F.lit(0).cast("long")))
 
 

@@ -3,20 +3,26 @@
 Validated e-mail addresses, payment card numbers, phone numbers, network
 addresses, social security numbers and dates are replaced by other valid ones
 of the same form. Each replacement is a keyed permutation (a Feistel network)
-of the values of its form: equal values stay equal in all documents, different
-values stay different, and the key's owner can revert it. Everything runs as
-Spark expressions.
+of the values of its form: equal values stay equal in all documents, however
+they are spelled, different values stay different, and the key's owner can
+revert it. Separators and letter case are put back after the permutation.
+Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.sources.tables import read_table
 
 ROUNDS = 6
-EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
+#: Numbers side by side that are put together at once.
+PART = 256
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ADDRESS = r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)"
 SOCIAL = r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])"
 DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-]|\.\d)"
@@ -46,6 +52,11 @@ EACH = rf"{OTHERS}|(?<![\w.-])(?:{CARD}|\d(?:(?:[ -](?!{OTHERS}))?\d){{12,18}})(
 HINT = r"@|\d[ .-]?\d"
 
 
+def _named(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def permuted_text(text: Column, key: str, tweak: str) -> Column:
     """Permute letters and digits in their places; other characters stay.
 
@@ -54,7 +65,9 @@ def permuted_text(text: Column, key: str, tweak: str) -> Column:
     """
     def shifted(half: Column, other: Column, step: Column) -> Column:
         stream = F.sha2(F.concat_ws("|", F.lit(key), F.lit(tweak), step, other), 256)
+        return _named(stream, lambda s: moved_by(half, s))
 
+    def moved_by(half: Column, stream: Column) -> Column:
         def moved(c: Column, i: Column) -> Column:
             by = F.conv(F.substring(stream, i % 32 * 2 + 1, F.lit(2)), 16, 10).cast("int")
             code = F.ascii(c)
@@ -97,13 +110,19 @@ def _valid_card(m: Column) -> Column:
     return F.call_function("luhn_check", F.regexp_replace(m, "[ -]", ""))
 
 
+def _refilled(form: Column, digits: Column) -> Column:
+    """``form`` with its digits replaced in turn."""
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+    return F.aggregate(F.split(form, ""), start, lambda s, c: F.struct(
+        F.concat(s["text"], F.when(c.rlike("[0-9]"), F.substring(digits, s["next"], F.lit(1))).otherwise(c)).alias("text"),
+        (s["next"] + F.when(c.rlike("[0-9]"), 1).otherwise(0)).alias("next")), lambda s: s["text"])
+
+
 def _card(m: Column, key: str) -> Column:
     """The first digit (the network) stays; the last one is the check digit of the rest."""
     body = F.concat(F.substring(m, 1, 1), permuted_text(F.substring(m, F.lit(2), F.length(m) - 2), key, "card"))
     digits = F.array(*(F.lit(str(d)) for d in range(10)))
-    # one-element arrays name a value, so that it is computed once
-    whole = F.transform(F.array(body), lambda b: F.concat(b, F.filter(digits, lambda d: _valid_card(F.concat(b, d)))[0]))
-    return whole[0]
+    return _named(body, lambda b: F.concat(b, F.filter(digits, lambda d: _valid_card(F.concat(b, d)))[0]))
 
 
 def _cards(m: Column, key: str) -> Column:
@@ -113,34 +132,54 @@ def _cards(m: Column, key: str) -> Column:
             return F.array_join(F.slice(groups, i + 1, n), "")
 
         def is_card(i: Column, n: Column) -> Column:
-            number = F.regexp_replace(joined(i, n), "^[ -]", "")
-            alone = (i == 0) & (n == F.size(groups)) & number.rlike(f"^(?:{LOOSE_CARD})$")
-            return (number.rlike(f"^(?:{CARD})$") | alone) & _valid_card(number)
+            def fits(number: Column) -> Column:
+                alone = (i == 0) & (n == F.size(groups)) & number.rlike(f"^[ -]?(?:{LOOSE_CARD})$")
+                return F.length(number).between(13, 38) & _valid_card(number) & (number.rlike(f"^[ -]?(?:{CARD})$") | alone)
+
+            return _named(joined(i, n), fits)
 
         def step(s: Column, i: Column) -> Column:
-            sizes = F.array(*map(F.lit, (1, 4, 5, 3, 2)), F.size(groups))
+            usual = F.array(*map(F.lit, (1, 4, 5, 3, 2)))
+            sizes = F.when((i == 0) & (F.size(groups) <= 19), F.array_append(usual, F.size(groups))).otherwise(usual)
             size = F.get(F.filter(sizes, lambda n: is_card(i, n)), F.lit(0))
-            text = F.transform(F.array(size), lambda n: F.when(n.isNull(), groups[i]).otherwise(
-                F.transform(F.array(joined(i, n)), lambda t: F.concat(
-                    F.regexp_extract(t, "^[ -]?", 0), _card(F.regexp_replace(t, "^[ -]", ""), key)))[0]))
-            taken = F.struct(F.concat(s["text"], text[0]).alias("text"), (i + F.coalesce(size, F.lit(1))).alias("next"))
+            text = _named(size, lambda n: F.when(n.isNull(), groups[i]).otherwise(
+                _named(joined(i, n), lambda t: _refilled(t, _card(F.regexp_replace(t, "[ -]", ""), key)))))
+            taken = F.struct(F.concat(s["text"], text).alias("text"), (i + F.coalesce(size, F.lit(1))).alias("next"))
             return F.when(i < s["next"], s).otherwise(taken)
 
+        def part(s: Column, first: Column) -> Column:
+            """The next numbers; long runs are put together in parts, so that time stays in line with their length."""
+            numbers = F.sequence(first, F.least(first + PART - 1, F.size(groups) - 1))
+            start = F.struct(F.lit("").alias("text"), s["next"].alias("next"))
+            return F.aggregate(numbers, start, step, lambda t: F.struct(F.concat(s["text"], t["text"]).alias("text"), t["next"].alias("next")))
+
         start = F.struct(F.lit("").alias("text"), F.lit(0).alias("next"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda s: s["text"])
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1, F.lit(PART)), start, part, lambda s: s["text"])
 
-    return F.transform(F.array(F.regexp_extract_all(m, F.lit(r"[ -]?\d+"), F.lit(0))), replaced)[0]
+    return _named(F.regexp_extract_all(m, F.lit(r"[ -]?\d+"), F.lit(0)), replaced)
 
 
 def _phone(m: Column, key: str) -> Column:
-    """Country code and first digit stay; of ten digits in groups also the first of the exchange."""
-    ten = r"^(.*?\d)(\d\d)(\)? ?[ .-]?\d)(\d\d[ .-]\d{4})$"
-    head, area, middle, rest = (F.regexp_extract(m, ten, k) for k in (1, 2, 3, 4))
-    free = permuted_text(F.concat(area, rest), key, "phone")
-    start = F.regexp_extract(m, rf"^(?:{COUNTRY})?[ .-]?\(?\d", 0)
-    other = F.concat(start, permuted_text(F.substring(m, F.length(start) + 1, F.length(m)), key, "phone"))
-    return (F.when(m.rlike(f"^(?:{BARE_PHONE}|{TEN_DIGITS})$"),
-                   F.concat(head, F.substring(free, 1, 2), middle, F.substring(free, 3, 7))).otherwise(other))
+    """Country code and first digit stay.
+
+    Ten digits without a code are read like those after +1: there the first
+    digit of the exchange stays too. A bracketed zero after a code isn't dialled
+    and belongs to the spelling.
+    """
+    coded = m.startswith("+")
+    form = F.when(coded, F.replace(m, F.lit("(0)"), F.lit("(o)"))).otherwise(m)
+
+    def changed(d: Column) -> Column:
+        ten = F.when(coded, (F.length(d) == 11) & d.startswith("1")).otherwise(F.length(d) == 10)
+        local = F.substring(d, F.length(d) - 9, F.lit(10))
+        free = permuted_text(F.concat(F.substring(local, 2, 2), F.substring(local, 5, 6)), key, "phone")
+        north = _named(free, lambda f: F.concat(F.substring(d, F.lit(1), F.length(d) - 9), F.substring(f, 1, 2),
+                                                F.substring(local, 4, 1), F.substring(f, 3, 6)))
+        start = F.when(coded, F.substring(F.regexp_extract(F.concat(F.lit("+"), d), rf"^{COUNTRY}\d", 0), 2, 4)).otherwise(F.substring(d, 1, 1))
+        other = _named(start, lambda x: F.concat(x, permuted_text(F.substring(d, F.length(x) + 1, F.length(d)), key, "phone")))
+        return F.when(ten, north).otherwise(other)
+
+    return F.replace(_refilled(form, _named(F.regexp_replace(form, "[^0-9]", ""), changed)), F.lit("(o)"), F.lit("(0)"))
 
 
 def _address(m: Column, key: str) -> Column:
@@ -180,9 +219,12 @@ def _date(m: Column, key: str) -> Column:
 
 
 def _email(m: Column, key: str) -> Column:
-    """The domain stays."""
+    """The domain stays; the name is permuted in lower case, and its capitals are put back."""
     name = F.substring_index(m, "@", 1)
-    return F.concat(permuted_text(name, key, "email"), F.substring(m, F.length(name) + 1, F.length(m)))
+    small = F.translate(name, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    new = F.zip_with(F.split(permuted_text(small, key, "email"), ""), F.split(name, ""),
+                     lambda c, old: F.when(old.rlike("[A-Z]"), F.upper(c)).otherwise(c))
+    return F.concat(F.array_join(new, ""), F.substring(m, F.length(name) + 1, F.length(m)))
 
 
 def pseudonymized(text: Column, key: str) -> Column:
@@ -202,11 +244,17 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     return docs.withColumn(column, pseudonymized(F.col(column), key))
 
 
-def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+def secret_key() -> str:
+    """The key in ``PSEUDONYM_KEY``; without one, a random key that nobody can use again."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Every document with pseudonyms in place of its personal data, and how many were found.
 
+    Values link across documents of a run; across runs only with the same key.
     ``n_values`` counts what looks like one, valid or not; it is 0 for a null text.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     count = F.when(F.col("text").rlike(HINT), F.regexp_count("text", F.lit(EACH))).otherwise(0)
-    return pseudonymize(docs.withColumn("n_values", count.cast("long")), key)
+    return pseudonymize(docs.withColumn("n_values", count.cast("long")), key or secret_key())

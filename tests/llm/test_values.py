@@ -1,6 +1,7 @@
 """Secrets and pseudonyms. All credentials and personal data here are made up for the tests."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -93,3 +94,38 @@ def test_phone_numbers_of_any_country(spark, make_docs):
     for k, text in enumerate(after):
         ends = {t.removeprefix(p) for t, p in zip(found[k * len(phones):], new)}
         assert len(ends) == 1 and (ends == {text}) == (text in ("", ", 7 times"))
+
+
+def test_every_spelling_of_a_value_links(spark, make_docs):
+    """Only separators, capitals and a zero that isn't dialled tell the spellings apart; they stay as they were."""
+    spellings = [["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"], ["378282246310005", "3782 822463 10005"],
+                 ["+1 212 555 0123", "+12125550123", "+1 (212) 555-0123", "212-555-0123", "(212) 555-0123"],
+                 ["+49 30 1234567", "+49301234567", "+49 (0)30 1234567", "+49-30-123-4567"],
+                 ["ann.lee@x.com", "Ann.Lee@x.com", "ANN.LEE@x.com"], ["a" * 80 + "@x.com", "A" * 80 + "@x.com"],
+                 ["2024-02-29", "29.02.2024", "29/02/2024"]]
+    rows = [(100 * k + i, text) for k, same in enumerate(spellings) for i, text in enumerate(same)]
+    found = {r.doc_id: r.text for r in pseudonymize(make_docs(rows), "key").collect()}
+    bare = set()
+    for k, same in enumerate(spellings):
+        new = [found[100 * k + i] for i in range(len(same))]
+        for old, text in zip(same, new):
+            assert text != old and re.sub(r"\d", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text.split("@")[0]))) == re.sub(
+                r"\d", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", old.split("@")[0])))
+        if "2024" in same[0]:
+            day = new[0].split("-")
+            assert new[1:] == [".".join(day[::-1]), "/".join(day[::-1])]
+        else:
+            value = {re.sub(r"^\+1(?=\d{10}$)", "", re.sub(r"[ ()-]", "", t.replace("(0)", ""))).lower() for t in new}
+            assert len(value) == 1, new
+            bare |= value
+    assert len(bare) == len(spellings) - 1
+
+
+def test_long_tables_of_numbers_take_time_in_line_with_their_length(spark, make_docs):
+    card = "4111 1111 1111 1111"
+    numbers = " ".join(str(1000 + k % 9000) for k in range(40_000))
+    alone = pseudonymize(make_docs([(1, card)]), "key").first().text
+    start = time.monotonic()
+    found = pseudonymize(make_docs([(1, f"{card} x {numbers} x {card}")]), "key").first().text
+    assert time.monotonic() - start < 60
+    assert found.startswith(f"{alone} x ") and found.endswith(f" x {alone}") and len(found) == len(numbers) + 44
