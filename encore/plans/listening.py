@@ -9,8 +9,9 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.operators import approx, profiles, rankings, recap, repeats, similarity, time_patterns, trends
+from encore.operators import approx, neighbours, profiles, rankings, recap, repeats, similarity, time_patterns, trends
 from encore.plans.inputs import clean_history
 from encore.session import work_dir
 from encore.sinks.tables import write_version
@@ -18,6 +19,9 @@ from encore.sinks.tables import write_version
 # The local time zone of the hour-by-weekday report.
 LOCAL_TZ = "America/Bogota"
 
+# Listeners whose artists are at least this similar (Jaccard index) belong to one community.
+LEAST_ALIKE = 0.2
+
 # recent_plays lists plays strictly before the poll of this instant.
 RECENT_BEFORE = datetime(2025, 11, 30, 6, 0, 0, tzinfo=timezone.utc)
 
@@ -216,6 +220,17 @@ def recommend_artists(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.recommend_artists(spark.read.parquet(path), min_plays=3, min_shared=5, k=10)
 
 
+def similar_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """For each listener, the five whose artists (played at least three times) are most alike."""
+    return neighbours.similar_listeners(similarity.fans(clean_history(spark, folder)))
+
+
+def taste_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners connected by similar taste (a Jaccard index of at least 0.2), with the size of their community."""
+    close = similar_listeners(spark, folder).where(F.col("jaccard") >= LEAST_ALIKE)
+    return neighbours.communities(close.select(F.col("listener_id").alias("a"), F.col("other_listener_id").alias("b")))
+
+
 def taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight taste segments of listeners from their artist shares."""
     return similarity.taste_clusters(clean_history(spark, folder), k=8)
