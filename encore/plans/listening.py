@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import approx, neighbours, profiles, rankings, recap, repeats, similarity, time_patterns, trends
+from encore.operators import approx, habits, neighbours, profiles, rankings, recap, repeats, similarity, time_patterns, trends
 from encore.plans.inputs import clean_history
 from encore.session import work_dir
 from encore.sinks.tables import write_version
@@ -231,6 +231,16 @@ def taste_communities(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.communities(close.select(F.col("listener_id").alias("a"), F.col("other_listener_id").alias("b")))
 
 
+def next_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each track, up to ten tracks that most distinctly follow it within sessions."""
+    return habits.next_tracks(clean_history(spark, folder))
+
+
+def unusual_listening_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with far more plays than the listener's usual for that weekday."""
+    return habits.unusual_listening_days(clean_history(spark, folder))
+
+
 def taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight taste segments of listeners from their artist shares."""
     return similarity.taste_clusters(clean_history(spark, folder), k=8)
