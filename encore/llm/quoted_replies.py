@@ -81,7 +81,7 @@ def _last_said(said: DataFrame) -> DataFrame:
     near = parts.select("*", F.max(source).over(so_far).alias("near"), F.count(source).over(so_far).alias("times")).where("not own")
     # a passage reaches into another part only at a part's border, so there are few such rows
     return near.join(F.broadcast(earlier), ["scope", "passage", "part"], "left").select(
-        "message_id", "level", F.coalesce("near", "last").alias("source"),
+        "scope", "sent", "message_id", "level", F.coalesce("near", "last").alias("source"),
         (F.col("times") + F.coalesce("n", F.lit(0))).alias("times")).where("source is not null")
 
 
@@ -99,8 +99,10 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     says it. The parent is looked for at the shallowest quote level that finds
     one, by the passage that the fewest said before; of several such messages
     the latest is the parent. A passage nobody said before, a null text, a null
-    scope and a null ``sent`` link nothing. Rows that repeat a
-    message id in full stay, each with the same result; ids are longs.
+    scope and a null ``sent`` link nothing. Ids are longs. A message is known
+    by its scope, time and id: one posted to several lists has a parent in
+    each, an id that returns at another time is another message, and rows that
+    repeat all three stay, each with the same result.
     """
     key = F.struct("scope", "sent", "message_id", "role")
     parsed = stored(messages.select(key.alias("key"), "text").mapInArrow(
@@ -109,18 +111,20 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     said = (parsed.where("scope is not null and sent is not null")
             .select("scope", "sent", "message_id", F.inline("passages")))
     best = F.max(F.struct(-F.col("level"), -F.col("times"), "source")).alias("best")
-    parents = _last_said(said).groupBy("message_id").agg(best).select("message_id", F.col("best.source.message_id").alias("parent_id"))
+    parents = _last_said(said).groupBy("scope", "sent", "message_id").agg(best).select(
+        "scope", F.struct("sent", "message_id").alias("message"), F.col("best.source").alias("parent"))
     # every round doubles how far up each message has looked; those that have found their root rest
-    above = parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth"))
+    above = parents.select("scope", "message", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"))
     above = stored(above.withColumn("open", F.lit(True)), "replies")
-    while not above.where("open").isEmpty():
-        up = above.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"),
+    while not above.where("open").isEmpty():  # a parent is older than its replies, so this ends
+        up = above.select("scope", F.col("message").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"),
                           F.col("open").alias("further"))
-        raised = above.where("open").join(up, "root", "left").select(
-            "message_id", "parent_id", F.coalesce("next", "root").alias("root"),
+        raised = above.where("open").join(up, ["scope", "root"], "left").select(
+            "scope", "message", "parent", F.coalesce("next", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("further", F.lit(False)).alias("open"))
         above = stored(above.where("not open").unionByName(raised), "replies")
-    out = parsed.join(above, "message_id", "left").select(
+    above = above.select("scope", "message.*", F.col("parent.message_id").alias("parent_id"), F.col("root.message_id").alias("root"), "depth")
+    out = parsed.join(above, ["scope", "sent", "message_id"], "left").select(
         "scope", F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         "sent", "message_id", "parent_id", "role", F.col("own").alias("text"))
     return out.orderBy("scope", "conversation_id", "depth", "sent", "message_id")

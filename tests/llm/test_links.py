@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 from encore.llm import metric_join
 from encore.llm.metric_join import linked_vectors
@@ -85,3 +86,55 @@ def test_short_answers_belong_to_the_latest_that_fits(spark):
 def test_a_passage_that_very_many_say(spark):
     rows = [("l", k, k, "ann", "> Yes.\nYes." if k % 2 else "Yes.") for k in range(600)]
     assert parents(spark, rows) == {k: k - 1 if k % 2 else None for k in range(600)}
+
+
+def test_a_repeated_id_and_a_post_to_two_lists(spark):
+    again = [("l", 1, 1, "ann", "Shall we?"), ("l", 2, 2, "bob", "> Shall we?\nGladly."), ("l", 3, 1, "ann", "> Gladly.\nGood.")]
+    found = reply_ordered(spark.createDataFrame(again, MESSAGES)).collect()
+    assert {(r.sent, r.message_id): (r.conversation_id, r.depth, r.parent_id) for r in found} == {
+        (1, 1): (1, 0, None), (2, 2): (1, 1, 1), (3, 1): (1, 2, 2)}
+    posted = [(s, t, i, "ann", text) for s, first in (("a", 10), ("b", 20), ("c", 30))
+              for t, i, text in ((1, first, f"{'Hello' if s != 'c' else 'Bye'} all."), (2, 5, "> Hello all.\nWelcome."))]
+    found = reply_ordered(spark.createDataFrame(posted, MESSAGES)).where("message_id = 5").collect()
+    assert {r.scope: (r.conversation_id, r.parent_id) for r in found} == {"a": (10, 10), "b": (20, 20), "c": (5, None)}
+
+
+def test_random_threads_match_a_search_through_all_earlier_messages(spark):
+    rng = random.Random(4)
+    said = ["Yes.", "No.", "Why?", "At noon.", "By the lake.", "Thanks."]
+    rows = []
+    for k in range(150):
+        scope, quoted = rng.choice("ab"), rng.sample(said + ["Never said."], rng.randint(0, 2))
+        text = "".join(f"{'> ' * level}{passage}\n" for level, passage in zip((2, 1), quoted)) + rng.choice([*said, ""])
+        rows.append((scope, rng.randrange(60), rng.randrange(100), "ann", text))
+    rows = list({row[:3]: row for row in rows}.values()) + [("a", None, 7, "ann", "> Yes."), (None, 3, 8, "ann", "> Yes."), rows[0]]
+
+    def keys(text):
+        """What a message says or quotes at each level: every passage, and the level together with the next deeper one."""
+        levels = {}
+        for level, passage in passages(text):
+            levels.setdefault(level, []).append(" ".join(re.findall(r"\w+", passage.lower())))
+        found = {(level, passage) for level, own in levels.items() for passage in own}
+        return found | {(level, (*own, ">", *levels[level + 1])) for level, own in levels.items() if level + 1 in levels}
+
+    def parent(scope, sent, text):
+        if scope is None or sent is None:
+            return None
+        options = []
+        for level, key in keys(text):
+            sources = {(t, i) for s, t, i, _, other in rows if level and s == scope and t is not None and t < sent and (0, key) in keys(other)}
+            times = sum((0, key) in keys(other) for s, t, _, _, other in rows if s == scope and t is not None and t < sent)
+            if sources:
+                options.append((-level, -times, max(sources)))
+        return max(options)[2] if options else None
+
+    def root(scope, sent, i, text):
+        depth = 0
+        while above := parent(scope, sent, text):
+            (sent, i), depth = above, depth + 1
+            text = next(r[4] for r in rows if r[:3] == (scope, sent, i))
+        return i, depth
+
+    found = reply_ordered(spark.createDataFrame(rows, MESSAGES)).collect()
+    expected = [(s, t, i, *root(s, t, i, text), (parent(s, t, text) or (None, None))[1]) for s, t, i, _, text in rows]
+    assert sorted(((r.scope, r.sent, r.message_id, r.conversation_id, r.depth, r.parent_id) for r in found), key=str) == sorted(expected, key=str)
