@@ -27,8 +27,9 @@ from encore.sources.tables import read_table
 #: How a text is split before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Encoded pre-tokens that a Python worker remembers.
+#: Encoded pre-tokens that a Python worker remembers, and the most characters one of them may have.
 REMEMBERED = 2_000_000
+REMEMBERED_LENGTH = 64
 #: Ranks per bitmap of the lower level.
 SPAN_BITS = 8
 SPAN = 1 << SPAN_BITS
@@ -108,9 +109,10 @@ class Encoder(dict):
         known = self.ranks.get(data)
         ids = encode_piece(data, self.ranks) if known is None else [known]
         ids = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = ids
+        if len(piece) <= REMEMBERED_LENGTH:  # longer ones rarely return and would fill the memory
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -31,6 +31,13 @@ def test_ids_equal_the_library_s(ranks):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_long_pre_tokens_are_encoded_but_not_remembered(ranks):
+    encoder = bpe.Encoder(bpe.parse_ranks(ranks))
+    texts = ["".join(random.Random(k).choices("abcxyz", k=30_000)) for k in range(5)] + ["short words"]
+    assert [encoder.decode(encoder.encode(t)).decode() for t in texts] == texts
+    assert set(encoder) == {"short", " words"}
+
+
 def test_texts_decode_to_themselves(make_docs, odd_texts, ranks):
     found = bpe.encode_texts(make_docs(odd_texts), ranks).collect()
     assert sorted((str(r.doc_id), bytes(r.decoded)) for r in found) == sorted((str(i), (t or "").encode()) for i, t in odd_texts)
