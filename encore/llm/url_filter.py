@@ -3,7 +3,8 @@
 Host names run words together. A unigram model of the words on the pages
 splits them (the most probable split, by Viterbi's method). The pages that the
 rules judge then train a multinomial naive Bayes model of host and path words,
-which judges all others.
+which judges all others. A few words of unwanted sites start with examples in
+that model; what the pages show adds to them and can outweigh them.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from encore.sources.tables import read_table
 
 #: Verdicts by host and the beginning of the path; a rule holds for subdomains, and the longest that fits wins.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Words of unwanted sites: in a host they speak for blocking by at least so much, in logarithmic odds.
+#: Words of unwanted sites, and the blocked pages that the model takes each to have had in its host.
 UNWANTED = ("casino", "pills", "porn", "spam", "viagra", "xxx", "poker", "betting")
-UNWANTED_WEIGHT = 12.0
+UNWANTED_EXAMPLES = 10
 #: How often they count as seen when host names are split, though pages may lack them.
 UNWANTED_SEEN = 1000
 #: The longest label a host name may have; longer ones are kept whole.
@@ -79,8 +80,8 @@ def split_label(label: str, known: dict[tuple[int, int], float], total: float) -
 
 def segmented(labels: DataFrame, texts: DataFrame) -> DataFrame:
     """``(label, words)`` for the distinct ``labels(label)``, by the words of ``texts(text)``."""
-    words = (texts.select(F.explode(F.regexp_extract_all(F.lower(F.regexp_replace("text", "<[^>]{0,1000}>", " ")),
-                                                         F.lit(r"[a-z]{2,20}(?![a-z])"), F.lit(0))).alias("word"))
+    words = (texts.select(F.explode(F.regexp_extract_all(F.lower(F.regexp_replace("text", "<[^<>]*+>", " ")),
+                                                         F.lit(r"(?<![a-z])[a-z]{2,20}(?![a-z])"), F.lit(0))).alias("word"))
              .groupBy("word").agg(F.count("*").alias("n")))
     words = words.unionByName(labels.sparkSession.createDataFrame([(w, UNWANTED_SEEN) for w in UNWANTED], "word string, n long"))
     words = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "words")
@@ -112,7 +113,7 @@ def judged(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     ``verdict`` (allow or block) and ``score`` (the model's logarithmic odds
     for blocking). A null URL or one without ``://`` has an empty host and
     path, no rule, and the verdict that is more common. Without any rule that
-    fits, only words of unwanted sites speak against a page.
+    fits, the model knows only the examples of unwanted sites.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
@@ -130,11 +131,13 @@ def judged(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     in_path = sites.select("host", "shape", "bad", "good", F.explode(F.split("shape", r"[^\p{L}\p{N}]+")).alias("word")).where("word <> ''")
     tokens = stored(sites.join(of_host, "host").select("host", "shape", "bad", "good", F.concat(F.lit("host "), "word").alias("token"))
                     .unionByName(in_path.select("host", "shape", "bad", "good", F.concat(F.lit("path "), "word").alias("token"))), "url-words")
-    counts = stored(tokens.groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "url-word-counts")
+    examples = pages.sparkSession.createDataFrame([(f"host {w}", UNWANTED_EXAMPLES, 0) for w in UNWANTED], "token string, bad long, good long")
+    counts = stored(tokens.select("token", "bad", "good").unionByName(examples)
+                    .groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "url-word-counts")
     bad, good, kinds = counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
-    learned = (F.log((F.col("bad") + 1) / ((bad or 0) + kinds + 1.0)) - F.log((F.col("good") + 1) / ((good or 0) + kinds + 1.0)))
-    unwanted = F.when(F.col("token").isin([f"host {w}" for w in UNWANTED]), UNWANTED_WEIGHT)
-    weights = counts.select("token", F.greatest(learned, unwanted).alias("weight"))
+    bad -= UNWANTED_EXAMPLES * len(UNWANTED)  # examples speak for their own words and leave the weights of others alone
+    learned = (F.log((F.col("bad") + 1) / (bad + kinds + 1.0)) - F.log((F.col("good") + 1) / (good + kinds + 1.0)))
+    weights = counts.select("token", learned.alias("weight"))
     ruled_bad, ruled_good = sites.agg(F.sum("bad"), F.sum("good")).first()
     prior = math.log(((ruled_bad or 0) + 1) / ((ruled_good or 0) + 2))
     scores = tokens.join(weights, "token").groupBy("host", "shape").agg(F.sum("weight").alias("weight"))

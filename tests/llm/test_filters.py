@@ -110,6 +110,16 @@ def test_urls(spark):
     assert judged(pages.limit(0)).collect() == []
 
 
+def test_pages_outweigh_the_examples_of_unwanted_sites(spark):
+    urls = ["http://poker.net/", *(f"http://poker.com/fr/{k}" for k in range(60)), *(f"http://other.com/de/{k}" for k in range(60))]
+
+    def verdict(urls):
+        pages = [(k, u, "<a " + "x" * 2000 + ">win</a>") for k, u in enumerate(urls)]
+        return judged(spark.createDataFrame(pages, "page_id long, url string, html string")).where("page_id = 0").first().verdict
+
+    assert verdict(urls) == "allow" and verdict(urls[:1]) == "block"
+
+
 @pytest.mark.parametrize("label, expected", [("readnews", ["read", "news"]), ("xqreadzz", ["xq", "read", "zz"]), ("q", ["q"])])
 def test_split_label(label, expected):
     parts = {(label.find(w), label.find(w) + len(w)): 50 for w in ("read", "news", "re", "ad") if w in label}
