@@ -80,3 +80,23 @@ def track_versions(rows: DataFrame) -> DataFrame:
         "track_id", F.row_number().over(by_date).alias("version"), "attributes.*", "valid_from",
         F.lead("valid_from").over(by_date).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def play_facts(plays: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each play with its track as it was described on the day of the play.
+
+    ``versions`` are those of ``track_versions``. They are gathered into one
+    row per track (at most one version per collection date), so each play
+    meets one row and is neither lost nor doubled. A play before the first
+    version takes that one; a play whose track has none keeps its own values.
+    """
+    described = ["name", "artist", "artist_id", "album_id"]
+    known = versions.groupBy("track_id").agg(
+        F.array_sort(F.collect_list(F.struct("version", "valid_from", *described))).alias("versions"))
+    begun = F.size(F.filter("versions", lambda v: v.valid_from <= F.to_date("played_at")))
+    held = plays.select("listener_id", "played_at", "track_id", "duration_ms", F.struct(*described).alias("own")).join(
+        known, on="track_id", how="left").withColumn("held", F.get("versions", F.greatest(begun, F.lit(1)) - 1))
+    return held.select(
+        "listener_id", "played_at", "track_id", "held.version",
+        *[F.when(F.col("held").isNull(), F.col(f"own.{c}")).otherwise(F.col(f"held.{c}")).alias(c) for c in described],
+        "duration_ms", F.get("versions", F.size("versions") - 1)["name"].alias("current_name"))

@@ -128,6 +128,34 @@ def poll_coverage_gaps(raw: DataFrame, window_size: int = 50) -> DataFrame:
     )
 
 
+def lost_plays(raw: DataFrame, window_size: int = 50) -> DataFrame:
+    """Per listener, an estimate of the plays that no poll returned.
+
+    A poll with a gap (see ``poll_coverage_gaps``) shows the time from its
+    oldest play to the poll; missing is the time from the previous poll to
+    that play. The listener's pace in the time seen, over all such polls, is
+    taken to hold in the time missing. Without gaps nothing is lost; where no
+    time is seen, the estimate is null.
+    """
+    times = _kept(raw).groupBy("listener_id", collection_date().alias("poll_date")).agg(
+        F.min(parse_zoneless_utc("collection_timestamp")).alias("polled"))
+    by_date = Window.partitionBy("listener_id").orderBy("poll_date")
+    polls = poll_coverage_gaps(raw, window_size).join(times, on=["listener_id", "poll_date"]).withColumn(
+        "previous", F.lag("polled").over(by_date))
+    oldest = F.unix_micros("oldest_play")
+    seen, missing = F.unix_micros("polled") - oldest, F.greatest(oldest - F.unix_micros("previous"), F.lit(0))
+
+    def over_gaps(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("gap"), value)), F.lit(0))
+
+    sums = polls.groupBy("listener_id").agg(
+        F.count_if("gap").alias("gaps"), (over_gaps(seen) / 3.6e9).alias("seen_hours"),
+        (over_gaps(missing) / 3.6e9).alias("missing_hours"), over_gaps(F.col("items") - 1).alias("steps"))
+    pace = F.when(F.col("seen_hours") > 0, F.col("steps") / F.col("seen_hours"))
+    return sums.select("listener_id", "gaps", "seen_hours", "missing_hours",
+                       F.when(F.col("gaps") == 0, 0.0).otherwise(pace * F.col("missing_hours")).alias("lost_plays"))
+
+
 def arrival_lateness(raw: DataFrame) -> DataFrame:
     """Per date of first collection: plays first collected then, the largest
     delay in whole days, plays later than a week and plays crossing a month."""

@@ -168,6 +168,11 @@ def poll_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.poll_coverage_gaps(raw_rows(spark, folder))
 
 
+def estimate_lost_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays that each listener's polls probably missed."""
+    return quality.lost_plays(raw_rows(spark, folder))
+
+
 def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late plays reach the raw zone, per date of first collection."""
     return quality.arrival_lateness(raw_rows(spark, folder))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import parse_zoneless_utc
-from encore.operators.dimensions import TRACK_ATTRIBUTES, listener_dimension, track_dimension, track_versions
+from encore.operators.dimensions import TRACK_ATTRIBUTES, listener_dimension, play_facts, track_dimension, track_versions
+from encore.operators.songs import match_songs as songs_of_tracks
 from encore.plans.inputs import clean_history, raw_rows, stored_history
 from encore.session import work_dir
 from encore.sinks.tables import publish
@@ -39,3 +40,15 @@ def build_track_versions(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, folder, "dimensions")
     path, _ = publish(spark, track_versions(rows), root, DEFAULT_DATABASE, "track_versions")
     return spark.read.parquet(path)
+
+
+def build_play_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean play with its track as described when it was played; stored as table ``play_facts``."""
+    facts = play_facts(clean_history(spark, folder), build_track_versions(spark, folder))
+    path, _ = publish(spark, facts, work_dir(spark, folder, "dimensions"), DEFAULT_DATABASE, "play_facts")
+    return spark.read.parquet(path)
+
+
+def match_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """The song behind every track id, with its versions and their plays together."""
+    return songs_of_tracks(build_track_dimension(spark, folder))

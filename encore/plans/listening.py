@@ -241,6 +241,11 @@ def unusual_listening_days(spark: SparkSession, folder: str) -> DataFrame:
     return habits.unusual_listening_days(clean_history(spark, folder))
 
 
+def taste_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each listener's artists changed around every Monday, and the weeks in which taste turned."""
+    return trends.taste_turning_points(clean_history(spark, folder))
+
+
 def taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight taste segments of listeners from their artist shares."""
     return similarity.taste_clusters(clean_history(spark, folder), k=8)
