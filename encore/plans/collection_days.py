@@ -1,4 +1,4 @@
-"""Cleaning by collection day: only new days, and taking a faulty day back out."""
+"""Cleaning as files arrive: only new files, and taking a faulty collection day back out."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from encore.functions import parse_instant
 from encore.operators import cleaning
 from encore.operators.quality import collection_date
 from encore.plans.cleaning import MONTH, merge_into_table
-from encore.plans.inputs import raw_rows, stored_history
-from encore.schemas import CLEAN_PLAY_COLUMNS, CLEAN_PLAY_SCHEMA, PLAY_KEY
-from encore.session import work_dir
-from encore.sinks.tables import append_new, path_exists, write_version
+from encore.plans.inputs import RAW, raw_rows, stored_history
+from encore.schemas import CLEAN_PLAY_COLUMNS, CLEAN_PLAY_SCHEMA, PLAY_KEY, RAW_ZONE_COLUMNS
+from encore.session import use_utc, work_dir
+from encore.sinks.tables import append_new, path_exists, versions, write_version
+from encore.sources.tables import read_table
 
 #: The collection day that ``retract_collection_day`` takes back.
 FAULTY_DAY = date(2025, 10, 5)
@@ -46,53 +47,86 @@ def _what_days_add(rows: DataFrame, clean_path: str) -> DataFrame:
     added = cleaning.new_plays(first, clean.where(F.col(MONTH).isin(months))).groupBy("collection_date").agg(
         F.count(F.lit(1)).alias("n"))
     n = F.coalesce("n", F.lit(0))
-    return read.join(added, on="collection_date", how="left").select(
-        "collection_date", "rows_in", "rows_rejected", n.alias("plays_added"),
+    same_day = read["collection_date"].eqNullSafe(added["collection_date"])
+    return read.join(added, on=same_day, how="left").select(
+        read["collection_date"], "rows_in", "rows_rejected", n.alias("plays_added"),
         (F.col("rows_in") - F.col("rows_rejected") - n).alias("rows_repeated"),
-        (F.lit(clean.count()) + F.sum(n).over(Window.orderBy("collection_date"))).alias("clean_rows"),  # a row a day
+        (F.lit(clean.count()) + F.sum(n).over(Window.orderBy(read["collection_date"]))).alias("clean_rows"),  # a row a day
     )
 
 
-def clean_new_days(spark: SparkSession, raw: DataFrame, history: DataFrame, root: str) -> DataFrame:
-    """Clean the collection days of ``raw`` that no earlier run under ``root`` cleaned.
+def _runs(spark: SparkSession, path: str) -> set[str]:
+    """The runs a stored table lists; there is one per delivery of files."""
+    if not path_exists(spark, path):
+        return set()
+    return {r[0] for r in spark.read.schema("run string").parquet(path).distinct().collect()}
+
 
-    Several new days are cleaned together but logged in date order, each as if
-    a run had followed its arrival. A run logs the new days' counts
+def clean_new_files(spark: SparkSession, raw: DataFrame, history: DataFrame, root: str) -> DataFrame:
+    """Clean the files of ``raw`` that no earlier run under ``root`` cleaned.
+
+    ``raw`` holds raw rows with the file of each in ``source_file``. A file is
+    known by its name and collection day, so one that lands late in a day
+    already cleaned is read too, and a file without rows is never new. Files
+    don't change once written.
+
+    A run claims its files (``root/files``), logs what each of their days adds
     (``root/log``), appends the plays that ``root/clean`` lacks and the
-    rejected rows, and then lists the days in ``root/done``. After a stop, the
-    next run first completes the logged days; they are not counted again.
-    Returns the log of all runs.
+    rejected rows (``root/quarantine``), and is then listed in ``root/done``.
+    Several days are cleaned together but logged in date order, each as if a
+    run had followed its arrival. After a stop, the next run first completes
+    the claimed files; they are not counted again. Returns the log of all
+    runs: a row for each day of a run.
     """
     clean_path, log, done, rejected_path = (f"{root}/{name}" for name in ("clean", "log", "done", "quarantine"))
     if not path_exists(spark, f"{clean_path}/_SUCCESS"):
         merge_into_table(spark, spark.createDataFrame([], CLEAN_PLAY_SCHEMA), clean_path, history)
-
-    def complete_logged() -> None:
-        days = _days(spark, log) - _days(spark, done)
-        if not days:
-            return
-        rows = raw.where(collection_date().isin(sorted(days)))
+    files = raw.select("source_file", collection_date().alias("collection_date"))
+
+    def claimed(paths: list[str]) -> DataFrame:
+        return spark.read.schema(files.schema).parquet(*paths) if paths else spark.createDataFrame([], files.schema)
+
+    def complete(path: str) -> None:
+        run = path.rsplit("/", 1)[-1]
+        ours = claimed([path])
+        days = [r[0] for r in ours.select("collection_date").distinct().collect()]
+        in_days = collection_date().isin([d for d in days if d]) | (collection_date().isNull() if None in days else F.lit(False))
+        rows = raw.where(in_days).join(
+            ours.withColumnRenamed("source_file", "_file"),
+            on=F.col("source_file").eqNullSafe(F.col("_file")) & collection_date().eqNullSafe(F.col("collection_date")),
+            how="left_semi").drop("source_file")
+        if run not in _runs(spark, log):
+            counts = _what_days_add(rows, clean_path).withColumn("run", F.lit(run))
+            counts.coalesce(1).write.mode("append").parquet(log)  # one file: all days of a run are logged or none
         merge_into_table(spark, cleaning.clean_plays(rows), clean_path)
-        rejected = cleaning.quarantine_plays(rows)
+        rejected = cleaning.quarantine_plays(rows).withColumn("run", F.lit(run))
         if path_exists(spark, rejected_path):
-            rejected = rejected.exceptAll(
-                spark.read.schema(rejected.schema).parquet(rejected_path).where(collection_date().isin(sorted(days))))
-        rejected.write.mode("append").parquet(rejected_path)
-        _list_days(spark, days, done)
-
-    complete_logged()
-    new = {r[0] for r in raw.select(collection_date()).distinct().collect()} - _days(spark, log)
-    if new:
-        counts = _what_days_add(raw.where(collection_date().isin(sorted(new))), clean_path)
-        counts.coalesce(1).write.mode("append").parquet(log)  # one file: all of the new days are logged or none
-        complete_logged()
+            rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(rejected_path).where(F.col("run") == run))
+        rejected.write.mode("append").partitionBy("run").parquet(rejected_path)
+        spark.createDataFrame([(run,)], "run string").write.mode("append").parquet(done)
+
+    claims = versions(spark, root, "files")
+    finished = _runs(spark, done)
+    for path in claims:
+        if path.rsplit("/", 1)[-1] not in finished:
+            complete(path)
+    known = claimed(claims).toDF("_file", "_day")
+    new = files.distinct().join(
+        known, on=F.col("source_file").eqNullSafe(F.col("_file")) & F.col("collection_date").eqNullSafe(F.col("_day")),
+        how="left_anti").persist()
+    try:
+        if not new.isEmpty():
+            complete(write_version(new, root, "files"))
+    finally:
+        new.unpersist()
     return spark.read.schema(LOG).parquet(log) if path_exists(spark, log) else spark.createDataFrame([], LOG)
 
 
 def clean_new_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean only the collection days no earlier run has cleaned; one log row per day."""
-    return clean_new_days(spark, raw_rows(spark, folder), stored_history(spark, folder),
-                          work_dir(spark, folder, "clean_new_raw_files"))
+    """Clean only the raw files no earlier run has cleaned; one log row per collection day of a run."""
+    use_utc(spark)
+    raw = read_table(spark, folder, RAW).select(*RAW_ZONE_COLUMNS, F.col("_metadata.file_path").alias("source_file"))
+    return clean_new_files(spark, raw, stored_history(spark, folder), work_dir(spark, folder, "clean_new_raw_files"))
 
 
 def retract_day(spark: SparkSession, raw: DataFrame, history: DataFrame, root: str, day: date) -> DataFrame:

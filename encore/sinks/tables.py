@@ -114,16 +114,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """The newest complete version folder of table ``name``, or None."""
+def versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The complete version folders of table ``name``, oldest first."""
     jvm, hpath, fs = _fs(spark, f"{root.rstrip('/')}/{name}")
     if not fs.exists(hpath):
-        return None
+        return []
     done = [
         s.getPath().toString() for s in fs.listStatus(hpath)
         if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     ]
-    return max(done, key=lambda p: p.rsplit("/", 1)[-1]) if done else None
+    return sorted(done, key=lambda p: p.rsplit("/", 1)[-1])
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """The newest complete version folder of table ``name``, or None."""
+    done = versions(spark, root, name)
+    return done[-1] if done else None
 
 
 def compact(spark: SparkSession, df: DataFrame, root: str, name: str,

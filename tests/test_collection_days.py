@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import dimensions, ingest, profiles, similarity
 from encore.plans import collection_days
-from encore.plans.collection_days import clean_new_days, retract_day
+from encore.plans.collection_days import clean_new_files, retract_day
 from encore.schemas import CLEAN_PLAY_SCHEMA
 from tests.helpers import clean_df, play, raw_df, ts
 
@@ -27,6 +28,10 @@ def _raw(spark, days=(DAY1, DAY2)):
     return raw_df(spark, [r for r in rows if r["collection_timestamp"] in days])
 
 
+def _files(raw, name="a"):
+    return raw.withColumn("source_file", F.lit(name))
+
+
 def _log(log):
     return [tuple(r) for r in log.orderBy("collection_date").collect()]
 
@@ -36,10 +41,10 @@ EXPECTED = [(date(2025, 10, 5), 3, 1, 2, 0, 2), (date(2025, 10, 12), 3, 1, 1, 1,
 
 def test_days_cleaned_together_or_one_by_one_give_the_same_log(spark, scratch):
     history = spark.createDataFrame([], CLEAN_PLAY_SCHEMA)
-    assert _log(clean_new_days(spark, _raw(spark), history, f"{scratch}/together")) == EXPECTED
-    clean_new_days(spark, _raw(spark, [DAY1]), history, f"{scratch}/single")
+    assert _log(clean_new_files(spark, _files(_raw(spark)), history, f"{scratch}/together")) == EXPECTED
+    clean_new_files(spark, _files(_raw(spark, [DAY1])), history, f"{scratch}/single")
     for _ in range(2):  # the second run finds nothing new
-        assert _log(clean_new_days(spark, _raw(spark), history, f"{scratch}/single")) == EXPECTED
+        assert _log(clean_new_files(spark, _files(_raw(spark)), history, f"{scratch}/single")) == EXPECTED
     for root in ("together", "single"):
         assert spark.read.parquet(f"{scratch}/{root}/clean").count() == 3
         assert spark.read.parquet(f"{scratch}/{root}/quarantine").count() == 2
@@ -55,11 +60,27 @@ def test_a_stopped_run_counts_once(spark, scratch, monkeypatch, stopped_in):
     with monkeypatch.context() as m:
         m.setattr(collection_days.cleaning, stopped_in, stop)
         with pytest.raises(RuntimeError):
-            clean_new_days(spark, _raw(spark), history, scratch)
-    assert _log(clean_new_days(spark, _raw(spark), history, scratch)) == EXPECTED
+            clean_new_files(spark, _files(_raw(spark)), history, scratch)
+    assert _log(clean_new_files(spark, _files(_raw(spark)), history, scratch)) == EXPECTED
     assert spark.read.parquet(f"{scratch}/clean").count() == 3
 
 
+def test_a_late_file_of_a_cleaned_day_is_cleaned_once(spark, scratch):
+    history = spark.createDataFrame([], CLEAN_PLAY_SCHEMA)
+    clean_new_files(spark, _files(_raw(spark)), history, scratch)
+    late = raw_df(spark, [play(1, "2025-10-04T12:00:00Z", collection_timestamp=DAY1),
+                          play(1, "2025-10-04T10:00:00Z", collection_timestamp=DAY1),
+                          play(1, None, collection_timestamp=DAY1)])  # the same rejected row as in the first file
+    undated = raw_df(spark, [play(2, "2025-10-04T12:00:00Z", collection_timestamp=None)])
+    both = _files(_raw(spark)).unionByName(_files(late, "b")).unionByName(_files(undated, None))
+    for _ in range(2):
+        log = clean_new_files(spark, both, history, scratch).collect()
+        assert sorted((tuple(r) for r in log), key=str) == sorted(
+            [*EXPECTED, (None, 1, 0, 1, 0, 4), (date(2025, 10, 5), 3, 1, 1, 1, 5)], key=str)
+        assert spark.read.parquet(f"{scratch}/clean").count() == 5
+        assert spark.read.parquet(f"{scratch}/quarantine").count() == 3
+
+
 def test_retracted_day_removes_or_replaces_its_plays(spark, scratch):
     history = clean_df(spark, [{"played_at": "2025-09-01 10:00:00"}])
     for _ in range(2):
