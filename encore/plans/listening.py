@@ -145,6 +145,11 @@ def weekly_report(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_report(clean_history(spark, folder))
 
 
+def correct_weekly_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly reports that late plays proved wrong, with the figures as sent and corrected."""
+    return trends.corrected_weekly_reports(clean_history(spark, folder))
+
+
 def artist_discovery_log(spark: SparkSession, folder: str) -> DataFrame:
     """First play of each artist per listener and the month that followed."""
     return trends.artist_discovery_log(clean_history(spark, folder), days=30)

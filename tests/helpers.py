@@ -13,9 +13,9 @@ from encore.schemas import CLEAN_PLAY_SCHEMA, RAW_ZONE_COLUMNS, RAW_ZONE_SCHEMA
 UTC = datetime.timezone.utc
 
 
-def ts(text: str) -> datetime.datetime:
-    """A UTC instant from ``YYYY-MM-DD HH:MM:SS[.ffffff]``."""
-    return datetime.datetime.fromisoformat(text).replace(tzinfo=UTC)
+def ts(text: str | None) -> datetime.datetime | None:
+    """A UTC instant from ``YYYY-MM-DD HH:MM:SS[.ffffff]``; null from null."""
+    return None if text is None else datetime.datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
 def raw_df(spark: SparkSession, rows: list[dict]) -> DataFrame:
