@@ -3,9 +3,9 @@
 Texts are counted in shards. Every shard holds its word sequences in a count
 transducer for each range of beginnings; the transducers of a range are united
 and their counts summed, and the parts of every phrase are looked up in the
-transducers of their own ranges. Two quick counts of hashes come first: they
-show which pairs of words may be frequent, so that sequences with a rare part
-and words outside any phrase, by far the most, are never spelled out.
+transducers of their own ranges. Three quick counts of hashes come first: they
+show which pairs and triples of words may be frequent, so that sequences with a
+rare part and words outside any phrase, by far the most, are never spelled out.
 """
 
 from __future__ import annotations
@@ -93,8 +93,13 @@ def _has(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (known[(spread >> np.uint64(6)) % np.uint64(len(known))] >> (spread & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _hash_counts(batches: Iterator[pa.RecordBatch], words=None) -> Iterator[pa.RecordBatch]:
-    """Counts of single words, or of pairs of the ``words`` that are frequent.
+def _triples(piece: np.ndarray, hashes: np.ndarray, salts: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the three words from each word on, and whether both pairs in it are frequent."""
+    return _grams(piece, hashes, salts, 3)[0], pair[:-1] & pair[1:]
+
+
+def _hash_counts(batches: Iterator[pa.RecordBatch], words=None, pairs=None) -> Iterator[pa.RecordBatch]:
+    """Counts of single words, of pairs of the frequent ``words``, or of triples made of frequent ``pairs``.
 
     Words come with the number of all words in their language, in rows without a hash.
     """
@@ -109,7 +114,10 @@ def _hash_counts(batches: Iterator[pa.RecordBatch], words=None) -> Iterator[pa.R
         langs = batch.column("lang").to_pylist()
         for _, _, _, piece, hashes, row, salts in _words(batch):
             grams = _grams(piece, hashes, salts, 1)[0]
-            if words is None:
+            if pairs is not None:
+                triples, whole = _triples(piece, hashes, salts, _has(pairs.value, _pairs(grams)) & (piece[:-1] == piece[1:]))
+                grams = triples[whole]
+            elif words is None:
                 for k, n in zip(*np.unique(row, return_counts=True)):
                     totals[langs[k]] = totals.get(langs[k], 0) + int(n)
             else:
@@ -126,8 +134,8 @@ def _hash_counts(batches: Iterator[pa.RecordBatch], words=None) -> Iterator[pa.R
                                       pa.array(totals.values(), pa.int64())], names=["gram", "lang", "n"])
 
 
-def _sequences(batches: Iterator[pa.RecordBatch], words, pairs) -> Iterator[list[automata.Entry]]:
-    """Sequences of frequent words and pairs with their counts, the language first; sorted, one list for each shard."""
+def _sequences(batches: Iterator[pa.RecordBatch], words, pairs, triples) -> Iterator[list[automata.Entry]]:
+    """Sequences of frequent words, pairs and triples with their counts, the language first; sorted, one list for each shard."""
     spelled: dict[int, tuple[str, ...]] = {}
     known, found, times, waiting = np.zeros(0, np.uint64), [], [], 0
 
@@ -144,10 +152,12 @@ def _sequences(batches: Iterator[pa.RecordBatch], words, pairs) -> Iterator[list
             single = _grams(piece, hashes, salts, 1)[0]
             pair = _has(pairs.value, _pairs(single)) & (piece[:-1] == piece[1:])
             places = [np.flatnonzero(_has(words.value, single >> np.uint64(32)))]
+            three, near = _triples(piece, hashes, salts, pair)
+            near[near] = _has(triples.value, three[near])
             grams, whole = [single[places[0]]], pair
             for n in range(2, LONGEST + 1):
                 if n > 2:
-                    whole = whole[:-1] & pair[n - 2:]
+                    whole = near if n == 3 else whole[:-1] & near[n - 3:]
                 places.append(np.flatnonzero(whole))
                 grams.append(_grams(piece, hashes, salts, n)[0][places[-1]])
             seen, first, n_seen = np.unique(np.concatenate(grams), return_index=True, return_counts=True)
@@ -171,14 +181,14 @@ def _sequences(batches: Iterator[pa.RecordBatch], words, pairs) -> Iterator[list
         yield shard()
 
 
-def _sampled(batches: Iterator[pa.RecordBatch], words, pairs) -> Iterator[pa.RecordBatch]:
-    for shard in _sequences(batches, words, pairs):
+def _sampled(batches: Iterator[pa.RecordBatch], *frequent) -> Iterator[pa.RecordBatch]:
+    for shard in _sequences(batches, *frequent):
         yield pa.RecordBatch.from_arrays([pa.array([list(s) for s, _ in shard[::50]], pa.list_(pa.string()))], names=["words"])
 
 
-def _shards(batches: Iterator[pa.RecordBatch], words, pairs, cuts: list[tuple]) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch], cuts: list[tuple], *frequent) -> Iterator[pa.RecordBatch]:
     """A transducer for each shard and range."""
-    for shard in _sequences(batches, words, pairs):
+    for shard in _sequences(batches, *frequent):
         borders = [0, *(bisect_right(shard, (c,)) for c in cuts), len(shard)]
         for k, (a, b) in enumerate(zip(borders, borders[1:])):
             if a < b:
@@ -246,20 +256,25 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
                     .groupBy("gram", "lang").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("gram").isNull()), "word-counts")
     totals = counts.where("gram IS NULL").select("lang", "n")
     frequent = _filter(counts.where("gram IS NOT NULL").select(F.shiftrightunsigned("gram", 32).alias("h")))
-    together = stored(texts.mapInArrow(lambda b: _hash_counts(b, frequent), "gram long, lang string, n long").where("gram IS NOT NULL")
-                      .groupBy(F.col("gram").alias("h")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("h"), "pairs")
+
+    def often(*known) -> DataFrame:
+        found = texts.mapInArrow(lambda b: _hash_counts(b, *known), "gram long, lang string, n long").where("gram IS NOT NULL")
+        return found.groupBy(F.col("gram").alias("h")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("h")
+
+    together = stored(often(frequent), "pairs")
     pairs = _filter(together)
+    triples = _filter(often(None, pairs))
     words = _filter(together.select(F.explode(F.array(F.shiftrightunsigned("h", 32), F.expr("h & 4294967295"))).alias("h")))
 
     n_words = totals.agg(F.sum("n")).first()[0] or 0
     sample = texts.sample(min(1.0, SAMPLE_WORDS / max(n_words, 1)), seed=1).mapInArrow(
-        lambda b: _sampled(b, words, pairs), "words array<string>").distinct()
+        lambda b: _sampled(b, words, pairs, triples), "words array<string>").distinct()
     seen = sorted(tuple(r[0]) for r in sample.collect())
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted({seen[len(seen) * k // ranges] for k in range(1, ranges)}) if seen else []
 
     columns = f"range long, {automata.COLUMNS}"
-    shards = texts.mapInArrow(lambda b: _shards(b, words, pairs, cuts), columns)
+    shards = texts.mapInArrow(lambda b: _shards(b, cuts, words, pairs, triples), columns)
     whole = stored(shards.groupBy("range").applyInArrow(lambda t: _united(least, t), columns), "count-transducers")
     parts = stored(whole.mapInArrow(lambda b: _parts(b, cuts), "lang string, phrase string, a long, size long, cut long, "
                                     "first boolean, part string, range long"), "phrase-parts")

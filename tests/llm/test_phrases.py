@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from encore.llm import count_automata as automata
 from encore.llm import phrases
 
@@ -48,6 +50,24 @@ def test_phrases_match_a_plain_count(spark, monkeypatch):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_sequences_of_frequent_pairs_with_a_rare_triple_are_not_spelled(spark, monkeypatch):
+    spelled = []
+    built = automata.built
+    monkeypatch.setattr(phrases.automata, "built", lambda entries: built(spelled.extend(entries) or entries))
+    batch = pa.RecordBatch.from_pydict({"text": ["a b. " * 9 + "b c. " * 9 + "a b c d", "x y z. " * 9], "lang": ["en", "en"]})
+    filters = []
+    for known in ((), (0,), (None, 1)):  # words, pairs of them, triples of pairs
+        counts = Counter()
+        for part in phrases._hash_counts(iter([batch]), *(filters[k] if k is not None else None for k in known)):
+            for gram, n in zip(part["gram"].to_pylist(), part["n"].to_pylist()):
+                if gram is not None:
+                    counts[gram] += n
+        rows = [((g >> 32) & 0xFFFFFFFF if not known else g,) for g, n in counts.items() if n >= 5]
+        filters.append(phrases._filter(spark.createDataFrame(rows, "h long")))
+    list(phrases._shards(iter([batch]), [], *filters))
+    assert {k[1:] for k, _ in spelled if len(k) > 3} == {("x", "y", "z")}
+
+
 def test_no_rows_give_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
 
