@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from encore.operators import neighbours
 from encore.operators.neighbours import communities, similar_listeners
 
 
@@ -21,6 +22,18 @@ def test_similar_listeners_match_all_pairs(spark):
     assert similar_listeners(fans.limit(0)).collect() == []
 
 
+def test_listeners_of_different_blocks_are_compared_without_joining_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 7)
+    rng = random.Random(8)
+    taste = {k: frozenset(["hit", *(f"a{rng.randrange(25)}" for _ in range(6))]) for k in range(60)}
+    expected = []
+    for i, own in taste.items():
+        near = sorted((-len(own & t) / len(own | t), -len(own & t), j) for j, t in taste.items() if j != i)[:5]
+        expected += [(i, rank + 1, j, -n, -s) for rank, (s, n, j) in enumerate(near)]
+    found = similar_listeners(spark.createDataFrame([(i, a) for i, t in taste.items() for a in t], "listener_id long, artist_id string"))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_communities_are_connected_components(spark):
     chain = [(k, k + 1) for k in range(50, 90)]
     edges = [*chain, (3, 9), (9, 3), (9, 4), (7, 7), (-5, 100)]
