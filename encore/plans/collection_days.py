@@ -142,16 +142,13 @@ def retract_day(spark: SparkSession, raw: DataFrame, history: DataFrame, root: s
     before = raw.where(~collection_date().isin(sorted(others))) if others else raw
     in_day = collection_date() == F.lit(day)
     after = before.where(~in_day)
-    write_version(cleaning.merge_plays(history, cleaning.clean_plays(after)), root, "clean")
+    stored = write_version(cleaning.merge_copies(history, cleaning.type_plays(after)), root, "clean")
 
-    touched = cleaning.new_plays(cleaning.type_plays(before.where(in_day)).select(*PLAY_KEY).distinct(), history)
-
-    def kept(rows: DataFrame, name: str) -> DataFrame:
-        copies = cleaning.type_plays(rows).join(touched, on=PLAY_KEY, how="left_semi")
-        return cleaning.dedup_plays(copies).select(
-            *PLAY_KEY, F.struct(*[c for c in CLEAN_PLAY_COLUMNS if c not in PLAY_KEY]).alias(name))
-
-    changed = kept(before, "old").join(kept(after, "new"), on=PLAY_KEY, how="left").where(~F.col("old").eqNullSafe(F.col("new")))
+    # the day's own earliest copies; what other days hold of these plays is in the table just stored
+    rest = F.struct("collection_timestamp", *[c for c in CLEAN_PLAY_COLUMNS if c not in (*PLAY_KEY, "collection_timestamp")])
+    old = cleaning.missing_plays(cleaning.type_plays(before.where(in_day)), history).dropna(subset=PLAY_KEY).select(*PLAY_KEY, rest.alias("old"))
+    new = spark.read.parquet(stored).select(*PLAY_KEY, rest.alias("new"))
+    changed = old.join(new, on=PLAY_KEY, how="left").where(F.col("new").isNull() | (F.col("old") < F.col("new")))
     return changed.select(
         *PLAY_KEY, F.when(F.col("new").isNull(), "removed").otherwise("replaced").alias("action"),
         F.col("old.collection_timestamp").alias("old_collected"), F.col("new.collection_timestamp").alias("new_collected"))
