@@ -6,17 +6,23 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import cleaning
 from encore.operators import ingest as ingest_ops
+from encore.operators.cleaning import merge_copies
+from encore.operators.similarity import taste_clusters
 from encore.plans import cleaning as cleaning_jobs
 from encore.plans import ingest, listening, marts
 from encore.plans.inputs import clean_history, raw_rows
 from encore.plans.marts import MARTS
+from encore.schemas import RAW_PLAY_COLUMNS, RAW_ZONE_SCHEMA
+from encore.sinks.raw_zone import read_raw_zone, write_raw_jsonl
 from encore.sources.tables import read_table
+from tests.helpers import clean_df
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +106,27 @@ def test_marts_store_every_row(spark, tables):
     assert set(counts) == set(MARTS)
     for name in ("plays_by_hour", "weekly_report", "consumption_summary"):
         assert counts[name] == MARTS[name](plays).count()
+
+
+def test_plays_are_merged_without_a_join(spark):
+    rows = clean_df(spark, [{"played_at": "2025-01-01 00:00:00", "name": "b"}, {"played_at": "2025-01-01 00:00:00", "name": "a"},
+                            {"played_at": "2025-01-02 00:00:00", "name": "c"}])
+    history = clean_df(spark, [{"played_at": "2025-01-02 00:00:00", "name": "kept"}])
+    merged = merge_copies(history, rows)
+    assert sorted(r["name"] for r in merged.collect()) == ["a", "kept"]
+    assert "Join" not in merged._jdf.queryExecution().toString()
+
+
+def test_raw_zone_files_are_compressed(spark, scratch):
+    rows = spark.createDataFrame([(1, "2025-01-01T00:00:00Z", "2025-01-02T06:00:00")], "listener_id long, played_at string, collection_timestamp string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_ZONE_SCHEMA if f.name in RAW_PLAY_COLUMNS and f.name not in rows.columns]
+    write_raw_jsonl(rows.select("*", *missing), scratch)
+    files = [p for p in Path(scratch).rglob("part-*")]
+    assert files and all(p.name.endswith(".json.gz") for p in files)
+    assert read_raw_zone(spark, scratch).first()["played_at"] == "2025-01-01T00:00:00Z"
+
+
+def test_taste_profiles_are_stored_before_clustering(spark):
+    plays = clean_df(spark, [{"listener_id": k, "artist_id": f"a{k % 3}", "played_at": f"2025-01-01 00:0{k}:00"} for k in range(6)])
+    found = taste_clusters(plays, k=3)
+    assert found.count() == 6 and "ExistingRDD" in found._jdf.queryExecution().toString()
