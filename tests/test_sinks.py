@@ -94,3 +94,15 @@ def test_snapshot_files_are_named_by_poll(spark, scratch):
     files = [f for f in os.listdir(folder) if f.startswith("part-")]
     with open(os.path.join(folder, files[0]), encoding="utf-8") as f:
         assert json.loads(f.read()) == [{"name": "Año"}]
+
+
+def test_a_repeated_task_leaves_each_snapshot_once(spark, scratch):
+    from encore.sinks.documents import write_snapshot_files
+
+    docs = spark.createDataFrame([(7, "20251221_060000", "[1]"), (7, "20251221_060000", "[2]"), (None, None, "[3]")],
+                                 "listener_id bigint, batch_id string, snapshot string")
+    for _ in range(2):
+        write_snapshot_files(docs, scratch)
+    found = spark.read.text(scratch)
+    assert sorted(found.select("listener_id", "value").collect(), key=lambda r: r[1]) == [(7, "[1]"), (7, "[2]"), (None, "[3]")]
+    assert os.path.exists(os.path.join(scratch, "_SUCCESS"))
