@@ -79,3 +79,11 @@ def test_merges_with_a_null_listener_add_nothing_twice(spark, scratch):
     """A landed line may lack its listener; such plays are kept once, like all others."""
     plays = clean_df(spark, [{"listener_id": None, "played_at": "2025-12-02 10:00:00"}, {"listener_id": 1, "played_at": "2025-12-02 10:00:00"}])
     assert [merge_into_table(spark, plays, f"{scratch}/clean").count() for _ in range(3)] == [2, 2, 2]
+
+
+def test_kept_polls_are_written_as_snapshots_too(spark, scratch):
+    ingest_responses(spark, _responses(spark), scratch, on_error="drop_response", snapshots=f"{scratch}/snapshots")
+    assert not [n for n in os.listdir(f"{scratch}/snapshots") if n.startswith("batch_id")]  # the polls with items have a malformed one each
+    ingest_responses(spark, _responses(spark), scratch, snapshots=f"{scratch}/snapshots")
+    found = spark.read.text(f"{scratch}/snapshots", wholetext=True).collect()
+    assert [(r["listener_id"], len(json.loads(r["value"]))) for r in found] == [(0, 2)]
