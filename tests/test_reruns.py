@@ -87,3 +87,11 @@ def test_kept_polls_are_written_as_snapshots_too(spark, scratch):
     ingest_responses(spark, _responses(spark), scratch, snapshots=f"{scratch}/snapshots")
     found = spark.read.text(f"{scratch}/snapshots", wholetext=True).collect()
     assert [(r["listener_id"], len(json.loads(r["value"]))) for r in found] == [(0, 2)]
+
+
+def test_plays_of_new_days_are_added_without_a_comparison(spark, scratch, monkeypatch):
+    append_missing(raw_df(spark, [play(1, "2025-09-07T01:00:00Z")]), f"{scratch}/raw")
+    new = raw_df(spark, [play(1, "2025-09-13T01:00:00Z", collection_timestamp="2025-09-14T06:00:00")] * 2)
+    monkeypatch.delattr(type(new), "exceptAll")
+    append_missing(new, f"{scratch}/raw")
+    assert read_raw_zone(spark, f"{scratch}/raw").count() == 3
