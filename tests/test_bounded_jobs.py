@@ -130,3 +130,17 @@ def test_taste_profiles_are_stored_before_clustering(spark):
     plays = clean_df(spark, [{"listener_id": k, "artist_id": f"a{k % 3}", "played_at": f"2025-01-01 00:0{k}:00"} for k in range(6)])
     found = taste_clusters(plays, k=3)
     assert found.count() == 6 and "ExistingRDD" in found._jdf.queryExecution().toString()
+
+
+def test_plays_dealt_by_listener_are_not_shuffled_for_streaks(spark):
+    plays = clean_df(spark, [{"listener_id": k % 2, "played_at": f"2025-01-01 00:0{k}:00"} for k in range(6)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with marts.dealt_by_listener(plays.select(*marts.MART_COLUMNS)) as dealt:
+            streaks = MARTS["repeat_streaks"](dealt)
+            plan = streaks._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r["streak_length"] for r in streaks.collect()) == [3, 3]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    dealt_by = {line.split("hashpartitioning(")[1].split("#")[0] for line in plan.splitlines() if "hashpartitioning(" in line}
+    assert "SortMergeJoin" in plan and "_run_bucket" not in "".join(x for x in plan.splitlines() if "Exchange" in x) and dealt_by <= {"listener_id"}
